@@ -58,12 +58,8 @@ def strip_space(c: Column) -> Column:
 
 def clean_text(c: Column) -> Column:
     """NULL for missing markers or blank text, else the text without edge spaces."""
-    stripped = strip_space(c)
-    return (
-        F.when(c.isNull() | c.isin(*MISSING_TOKENS), F.lit(None).cast("string"))
-        .when(stripped == "", F.lit(None).cast("string"))
-        .otherwise(stripped)
-    )
+    kept = F.when(c.isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(c)
+    return F.nullif(strip_space(kept), F.lit(""))
 
 
 def repair_text_expr(c: Column, fixes=TEXT_REPAIRS) -> Column:

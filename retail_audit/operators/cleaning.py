@@ -6,14 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from retail_audit.functions import (
-    clean_text,
-    fingerprint,
-    parse_amount,
-    parse_event_ts,
-    parse_strict_dmy,
-    repair_text_expr,
-)
+from retail_audit.functions import clean_text, fingerprint, parse_strict_dmy, repair_text_expr
+from retail_audit.functions.dates import with_event_ts
+from retail_audit.functions.money import with_amounts
 from retail_audit.operators.sql_parts import sql_amount, sql_clean, sql_fingerprint, sql_repair, sql_ts
 
 ID_COLUMN = "row_id"
@@ -72,23 +67,16 @@ RETURN_MONEY_COLUMNS = {
 
 def clean_amounts(df: DataFrame, columns: dict[str, str] | None = None, id_column: str = ID_COLUMN) -> DataFrame:
     """The id plus, per money column, its DECIMAL(18,2) value and a validity flag."""
-    columns = columns or RETURN_MONEY_COLUMNS
-    out = [F.col(id_column)]
-    for source, name in columns.items():
-        value, ok = parse_amount(F.col(source))
-        out += [value.alias(name), ok.alias(f"{name}_ok")]
-    return df.select(*out)
+    return with_amounts(df, columns or RETURN_MONEY_COLUMNS, [id_column])
 
 
 def clean_dates(frames: dict[str, tuple[DataFrame, str]], default_year: int = 2025, id_column: str = ID_COLUMN):
     """One row per input row of every (kind -> (frame, date column)): event_ts and date_ok."""
     parts = []
     for kind, (df, col) in frames.items():
-        ts = parse_event_ts(F.col(col), default_year)
+        typed = with_event_ts(df.select(id_column, col), col, [id_column], "event_ts", default_year)
         parts.append(
-            df.select(F.lit(kind).alias("kind"), F.col(id_column), ts.alias("event_ts")).withColumn(
-                "date_ok", F.col("event_ts").isNotNull()
-            )
+            typed.select(F.lit(kind).alias("kind"), id_column, "event_ts", F.col("event_ts").isNotNull().alias("date_ok"))
         )
     out = parts[0]
     for p in parts[1:]:

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retail_audit.functions import clean_text, parse_amount, parse_event_ts
+from retail_audit.functions import clean_text
+from retail_audit.functions.dates import with_event_ts
+from retail_audit.functions.money import with_amounts
 from retail_audit.operators.sql_parts import sql_amount, sql_clean, sql_ts
 
 KINDS = ("return", "adjustment", "cancellation")
@@ -51,29 +53,36 @@ def _pick(df: DataFrame, names) -> F.Column:
 
 
 def movement_rows(df: DataFrame, kind: str, default_year: int = 2025, with_quality: bool = False) -> DataFrame:
-    """One movement table projected into the common shape."""
+    """One movement table projected into the common shape.
+
+    Built as successive projections (text, then parsed date and amount) so
+    that every cell is stripped and parsed once.
+    """
     roles = ALIASES[kind]
-    amount, amount_ok = parse_amount(_pick(df, roles["amount"]))
-    event_ts = parse_event_ts(_pick(df, roles["date"]), default_year)
     movement_type = (
         F.lit(CANCELLATION_TYPE) if kind == "cancellation" else clean_text(_pick(df, roles["type"]))
     )
     source_id = clean_text(_pick(df, roles["source_id"])) if "source_id" in roles else F.lit(None).cast("string")
-    cols = [
+    text = df.select(
         F.lit(kind).alias("kind"),
         F.lit(KIND_RANK[kind]).cast("int").alias("kind_rank"),
         F.col("row_id").cast("bigint").alias("row_id"),
         clean_text(_pick(df, ("SKU",))).alias("sku"),
         clean_text(_pick(df, ("LOJA",))).alias("store"),
         clean_text(_pick(df, ("IDUSUARIO",))).alias("user_id"),
-        event_ts.alias("event_ts"),
+        _pick(df, roles["date"]).alias("_date"),
         movement_type.alias("movement_type"),
-        amount.alias("amount"),
+        _pick(df, roles["amount"]).alias("_amount"),
         source_id.alias("source_id"),
-    ]
+    )
+    keep = [c for c in text.columns if c not in ("_date",)]
+    dated = with_event_ts(text, "_date", keep, "event_ts", default_year)
+    keep = [c for c in dated.columns if c != "_amount"]
+    typed = with_amounts(dated, {"_amount": "amount"}, keep)
+    cols = [F.col(c) for c in MOVEMENT_COLUMNS]
     if with_quality:
-        cols.append(amount_ok.alias("amount_ok"))
-    return df.select(*cols)
+        cols.append(F.col("amount_ok"))
+    return typed.select(*cols)
 
 
 def unify_movements(
