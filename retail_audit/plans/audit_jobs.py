@@ -216,3 +216,33 @@ def recommendations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def findings_preview_job(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     return R.findings_preview(_findings(spark, tables_dir), n)
+
+
+# Repeated content and quality
+
+
+def _raw_by_kind(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    r, a, c = T.read_movement_tables(spark, tables_dir)
+    return {"return": r, "adjustment": a, "cancellation": c}
+
+
+def collection_dedupe_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List repeated rows and write each table without them under the work folder."""
+    from retail_audit.operators import quality as Qa
+    from retail_audit.session import new_work_dir
+
+    raw = _raw_by_kind(spark, tables_dir)
+    repeated = materialize(Qa.collection_dedupe(raw), spark, "repeated-rows")
+    out = new_work_dir(spark, "deduplicated")
+    for kind, name in zip(M.KINDS, T.MOVEMENT_TABLES):
+        Qa.write_deduplicated(raw[kind], repeated.filter(repeated.kind == kind), f"{out}/{name}.parquet")
+    return repeated
+
+
+def movement_quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from retail_audit.operators import quality as Qa
+
+    r, a, c = T.read_movement_tables(spark, tables_dir)
+    movements = M.unify_movements(r, a, c, with_quality=True)
+    repeated = Qa.collection_dedupe(_raw_by_kind(spark, tables_dir))
+    return Qa.movement_quality_report(spark, movements, repeated)

@@ -6,10 +6,10 @@ an audit over a missing table reports nothing instead of failing.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
+from retail_audit import fs
+
 RETURNS = "devolucao"
 ADJUSTMENTS = "ajustes_estoque"
 CANCELLATIONS = "cancelamento"
@@ -46,19 +46,10 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path or path.startswith("file:"):
-        return os.path.exists(path.removeprefix("file:"))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The table `name` of `tables_dir`, or an empty frame of its schema if absent."""
     path = table_path(tables_dir, name)
-    if _exists(spark, path):
+    if fs.exists(spark, path):
         return spark.read.parquet(path)
     if name not in SCHEMAS:
         raise FileNotFoundError(path)
