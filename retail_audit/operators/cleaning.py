@@ -120,3 +120,26 @@ MOVEMENT_DATES_SQL = " UNION ALL ".join(
         ("cancellation", "cancelamento", "DATA_CANCELAMENTO"),
     )
 )
+
+_STRICT_DMY = r"^\d{1,2}/\d{1,2}/\d{4}$"
+
+
+def _sql_strict_date(x: str) -> str:
+    from retail_audit.operators.sql_parts import sql_strip
+
+    s = sql_strip(x)
+    return (
+        f"(CASE WHEN regexp_matches({s}, '{_STRICT_DMY}') THEN try_cast(printf('%04d-%02d-%02d', "
+        f"CAST(split_part({s}, '/', 3) AS INT), CAST(split_part({s}, '/', 2) AS INT), "
+        f"CAST(split_part({s}, '/', 1) AS INT)) AS DATE) END)"
+    )
+
+
+NORMALIZED_TYPED_RETURNS_SQL = f"""
+SELECT * FROM (
+  SELECT row_id, ID_DEVOLUCAO, SKU, LOJA, IDUSUARIO, {_sql_strict_date('DATA_DEVOLUCAO')} AS DATA_DEVOLUCAO,
+         TIPOMOVIMENTACAO, DIFERENCA_VALOR, VALORDEVPRODUTO, VALORVENDAPRODUTO FROM devolucao)
+WHERE NOT (ID_DEVOLUCAO IS NULL AND SKU IS NULL AND LOJA IS NULL AND IDUSUARIO IS NULL AND DATA_DEVOLUCAO IS NULL
+           AND TIPOMOVIMENTACAO IS NULL AND DIFERENCA_VALOR IS NULL AND VALORDEVPRODUTO IS NULL
+           AND VALORVENDAPRODUTO IS NULL)
+"""

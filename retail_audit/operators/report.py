@@ -32,8 +32,12 @@ FINDING_COLUMNS = [
     "second_row_id",
 ]
 
-_NULL_S = F.lit(None).cast("string")
-_NULL_L = F.lit(None).cast("bigint")
+def _null_s() -> F.Column:
+    return F.lit(None).cast("string")
+
+
+def _null_l() -> F.Column:
+    return F.lit(None).cast("bigint")
 
 
 def _details(**values) -> F.Column:
@@ -52,9 +56,13 @@ def _list(c: str) -> F.Column:
     return F.array_join(F.col(c), ", ")
 
 
-def _finding(df: DataFrame, name: str, with_details: bool, *, sku=_NULL_S, store=_NULL_S, user_id=_NULL_S,
-             first_kind=_NULL_S, first_row_id=_NULL_L, second_kind=_NULL_S, second_row_id=_NULL_L,
+def _finding(df: DataFrame, name: str, with_details: bool, *, sku=None, store=None, user_id=None,
+             first_kind=None, first_row_id=None, second_kind=None, second_row_id=None,
              details=None) -> DataFrame:
+    sku, store, user_id, first_kind, second_kind = (
+        c if c is not None else _null_s() for c in (sku, store, user_id, first_kind, second_kind)
+    )
+    first_row_id, second_row_id = (c if c is not None else _null_l() for c in (first_row_id, second_row_id))
     cols = [
         F.lit(name).alias("finding_type"),
         F.lit(FINDING_TYPES[name]).cast("int").alias("type_rank"),
@@ -302,3 +310,22 @@ ORDER BY type_rank, sku NULLS LAST, store NULLS LAST, user_id NULLS LAST, first_
          first_row_id NULLS LAST, second_row_id NULLS LAST
 LIMIT 20
 """
+
+
+def _recommendations_sql() -> str:
+    def q(s: str) -> str:
+        return "'" + s.replace("'", "''") + "'"
+
+    flags = []
+    for trigger, types, text in ADVICE:
+        cond = "risk = 'HIGH'" if types is None else "finding_type IN (" + ", ".join(q(t) for t in types) + ")"
+        flags.append(f"SELECT {q(trigger)} AS trigger, {q(text)} AS advice, {len(flags)} AS o FROM f HAVING count_if({cond}) > 0")
+    present = " UNION ALL ".join(flags)
+    return f"""
+WITH f AS ({FRAUD_FINDINGS_SQL}), p AS ({present}),
+a AS (SELECT * FROM p UNION ALL SELECT {q(ALL_CLEAR[0])}, {q(ALL_CLEAR[1])}, 99 WHERE NOT EXISTS (SELECT 1 FROM p))
+SELECT CAST(row_number() OVER (ORDER BY o) AS INT) AS position, trigger, advice FROM a
+"""
+
+
+RECOMMENDATIONS_SQL = _recommendations_sql()

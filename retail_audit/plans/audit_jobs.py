@@ -246,3 +246,18 @@ def movement_quality_report_job(spark: SparkSession, tables_dir: str) -> DataFra
     movements = M.unify_movements(r, a, c, with_quality=True)
     repeated = Qa.collection_dedupe(_raw_by_kind(spark, tables_dir))
     return Qa.movement_quality_report(spark, movements, repeated)
+
+
+# Bounded-memory summaries
+
+
+def approx_top_values_job(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    from retail_audit.operators import sketches as S
+
+    return S.approx_top_values(_kind(spark, tables_dir, "return"), "sku", n)
+
+
+def approx_product_reach_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from retail_audit.operators import sketches as S
+
+    return S.approx_product_reach(load_movements(spark, tables_dir))
