@@ -34,3 +34,18 @@ def has_parquet(spark: SparkSession, path: str) -> bool:
         if files.next().getPath().getName().endswith(".parquet"):
             return True
     return False
+
+
+def signature(spark: SparkSession, paths: list[str]) -> tuple:
+    """(path, length, modification time) of every file under `paths`; changes when the data does."""
+    out = []
+    for path in paths:
+        fs, p = _fs_and_path(spark, path)
+        if not fs.exists(p):
+            out.append((path, None, None))
+            continue
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            st = files.next()
+            out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(out))

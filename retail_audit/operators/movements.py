@@ -31,6 +31,11 @@ MOVEMENT_COLUMNS = [
     "source_id",
 ]
 
+MOVEMENTS_SCHEMA = (
+    "kind_rank int, row_id bigint, sku string, store string, user_id string, event_ts timestamp_ntz, "
+    "movement_type string, amount decimal(18,2), source_id string, kind string"
+)
+
 # Column names each role may carry in exports, first present wins.
 ALIASES = {
     "return": {

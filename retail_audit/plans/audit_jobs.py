@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from retail_audit import fs
 from retail_audit import tables as T
 from retail_audit.operators import cleaning as C
 from retail_audit.operators import detectors as D
@@ -13,15 +14,36 @@ from retail_audit.operators import explore as E
 from retail_audit.operators import movements as M
 from retail_audit.operators import profiles as P
 from retail_audit.operators import report as R
-from retail_audit.session import materialize
+from retail_audit.session import materialize, new_work_dir
 from retail_audit.settings import DEFAULT_SETTINGS, AuditSettings
 
 
-def load_movements(spark: SparkSession, tables_dir: str, settings: AuditSettings = DEFAULT_SETTINGS) -> DataFrame:
+def movements_plan(spark: SparkSession, tables_dir: str, settings: AuditSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The lazy movements table over the three raw tables of `tables_dir`."""
     return M.unify_movements(*T.read_movement_tables(spark, tables_dir), default_year=settings.default_year)
 
 
+_WRITTEN_MOVEMENTS: dict[tuple, str] = {}
+
+
+def load_movements(spark: SparkSession, tables_dir: str, settings: AuditSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The movements table of `tables_dir`, written once per session and source snapshot.
+
+    Parsing dates and amounts is the costly step of every audit job, so the
+    typed table is written to the shared work folder (partitioned by kind)
+    and reused by later jobs until the source files change.  Filters of the
+    jobs then reach the Parquet scan of typed columns.
+    """
+    sources = [T.table_path(tables_dir, n) for n in T.MOVEMENT_TABLES]
+    key = (spark.sparkContext.applicationId, tables_dir, settings.default_year, fs.signature(spark, sources))
+    path = _WRITTEN_MOVEMENTS.get(key)
+    if path is None or not fs.exists(spark, path):
+        path = new_work_dir(spark, "movements")
+        movements_plan(spark, tables_dir, settings).write.partitionBy("kind").parquet(path)
+        _WRITTEN_MOVEMENTS[key] = path
+    return spark.read.schema(M.MOVEMENTS_SCHEMA).parquet(path).select(*M.MOVEMENT_COLUMNS)
+
+
 # Cleaning
 
 
@@ -61,6 +83,7 @@ def clean_dates_job(spark: SparkSession, tables_dir: str, default_year: int = 20
 
 
 def unify_movements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The movements table, as written once for all audit jobs."""
     return load_movements(spark, tables_dir)
 
 
@@ -187,7 +210,7 @@ def repeat_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def persisted_movements(spark: SparkSession, tables_dir: str, settings: AuditSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Movements written once to the shared work folder, for jobs that read them many times."""
-    return materialize(load_movements(spark, tables_dir, settings), spark, "movements")
+    return load_movements(spark, tables_dir, settings)
 
 
 def fraud_findings_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -118,9 +118,14 @@ def read_target(spark: SparkSession, base: DataFrame | None, appended_path: str)
     return base.unionByName(appended, allowMissingColumns=True)
 
 
-def ingest_append(spark: SparkSession, lines: DataFrame, base_tables: dict[str, DataFrame], out_dir: str):
+def ingest_append(
+    spark: SparkSession, lines: DataFrame, base_tables: dict[str, DataFrame], out_dir: str, before_write=None
+):
     """Load a landing table; returns (per-table counts, per-file counts) as DataFrames.
 
+    `before_write`, when given, receives the per-table counts after they are
+    computed and before any row is appended.
+
     `base_tables` maps target names to their current contents; inserted rows
     are appended under `out_dir`/<target>.  The counts are computed before
     the append and materialized with it, so they describe this run.
@@ -155,9 +160,11 @@ def ingest_append(spark: SparkSession, lines: DataFrame, base_tables: dict[str,
         spark,
         "ingest-files",
     )
-    write_inserted(spark, inserted, targets, out_dir)
     per_table = per_file.groupBy("table_name").agg(
         F.sum("rows_read").cast("bigint").alias("rows_read"),
         F.sum("rows_inserted").cast("bigint").alias("rows_inserted"),
     )
+    if before_write is not None:
+        before_write(per_table)
+    write_inserted(spark, inserted, targets, out_dir)
     return per_table, per_file
