@@ -149,7 +149,10 @@ def _split_file_lines(batches):
     for pdf in batches:
         paths, numbers, lines = [], [], []
         for rel, content in zip(pdf["file_path"], pdf["content"]):
-            for i, raw in enumerate(bytes(content).split(b"\n"), start=1):
+            pieces = bytes(content).split(b"\n")
+            if pieces and pieces[-1] == b"":
+                pieces = pieces[:-1]
+            for i, raw in enumerate(pieces, start=1):
                 paths.append(rel)
                 numbers.append(i)
                 lines.append(raw)
@@ -159,6 +162,8 @@ def _split_file_lines(batches):
 def land_directory(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
     """A landing table of the CSV files under `path`: one row per line, paths relative to `path`.
 
+    A final newline ends the last line; it does not start an empty one.
+
     Executors read each file whole as bytes and split it at newline bytes, so
     any encoding survives; no file passes through the driver.
     """
