@@ -65,16 +65,26 @@ def new_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def load_plan(spark: SparkSession, lines: DataFrame, targets: dict[str, DataFrame]):
-    """(profile, batch rows with fingerprints, rows to insert) for a landing table."""
-    profile = csv_profile(lines)
-    batch = with_batch_fingerprints(parsed_rows(lines, profile))
+    """(profile, batch rows with fingerprints, rows to insert) for a landing table.
+
+    Each of the three is written once to the work folder: the parse of the
+    landed lines runs a single time however many reports read it.
+    """
+    from retail_audit.session import materialize
+
+    profile = materialize(csv_profile(lines), spark, "ingest-profile")
+    batch = materialize(with_batch_fingerprints(parsed_rows(lines, profile)), spark, "ingest-batch")
+    present = [r[0] for r in batch.select("target").distinct().collect()]
     stored = None
     for target, table in targets.items():
+        if target not in present:
+            continue
         fp = stored_fingerprints(table, target)
         stored = fp if stored is None else stored.unionByName(fp)
     if stored is None:
         stored = spark.createDataFrame([], "target string, _hash string")
-    return profile, batch, new_rows(batch, stored)
+    inserted = materialize(new_rows(batch, stored), spark, "ingest-new")
+    return profile, batch, inserted
 
 
 def _cell(name: str) -> F.Column:
@@ -143,7 +153,6 @@ def ingest_append(
     profile, batch, inserted = load_plan(spark, lines, targets)
     from retail_audit.session import materialize
 
-    inserted = materialize(inserted, spark, "ingest-batch")
     per_file_read = batch.groupBy("file_path").agg(F.count(F.lit(1)).alias("rows_read"))
     per_file_new = inserted.groupBy("file_path").agg(F.count(F.lit(1)).alias("rows_inserted"))
     per_file = materialize(
