@@ -303,3 +303,36 @@ SELECT sku, store, kind AS first_kind, row_id AS first_row_id, kind2 AS second_k
        amount AS first_amount, amount2 AS second_amount, 'HIGH' AS risk
 FROM o WHERE ts2 IS NOT NULL AND ts2 <= event_ts + INTERVAL 24 HOURS
 """
+
+
+def _store_rate_sql(n: str, limit: int, high: int, pct: str) -> str:
+    from retail_audit.operators.profiles import STORE_STATS_SQL
+
+    return f"""
+SELECT store, {pct}, CAST({limit} AS DECIMAL(5,2)) AS limit_pct, {n}, n_movements,
+       CASE WHEN {n} * 100 > {high} * n_movements THEN 'HIGH' ELSE 'MEDIUM' END AS risk
+FROM ({STORE_STATS_SQL}) WHERE {n} * 100 > {limit} * n_movements
+"""
+
+
+STORE_EXCHANGE_RATE_SQL = _store_rate_sql("n_exchanges", 15, 25, "exchange_pct")
+STORE_CANCELLATION_RATE_SQL = _store_rate_sql("n_cancellations", 10, 15, "cancellation_pct")
+
+
+def _repeat_sql() -> tuple[str, str]:
+    from retail_audit.operators.profiles import CUSTOMER_STATS_SQL, PRODUCT_STATS_SQL
+
+    customers = f"""
+SELECT user_id, n_occurrences, n_exchanges, n_cancellations, n_adjustments, stores, skus,
+       CASE WHEN n_occurrences > 10 THEN 'HIGH' ELSE 'MEDIUM' END AS risk
+FROM ({CUSTOMER_STATS_SQL}) WHERE n_occurrences >= 3
+"""
+    products = f"""
+SELECT sku, n_occurrences, n_exchanges, n_cancellations, n_adjustments, n_stores, n_users, stores,
+       CASE WHEN n_occurrences > 15 THEN 'HIGH' ELSE 'MEDIUM' END AS risk
+FROM ({PRODUCT_STATS_SQL}) WHERE n_occurrences >= 3
+"""
+    return customers, products
+
+
+REPEAT_CUSTOMERS_SQL, REPEAT_PRODUCTS_SQL = _repeat_sql()

@@ -177,3 +177,19 @@ def land_directory(spark: SparkSession, path: str, pattern: str = "*.csv") -> Da
     plain = F.regexp_replace(F.col("path"), r"^file:", "")
     relative = F.when(plain.startswith(root), F.substring(plain, len(root) + 1, 1 << 30)).otherwise(plain)
     return files.select(relative.alias("file_path"), "content").mapInPandas(_split_file_lines, LINES_SCHEMA)
+
+
+# Reference SQL (DuckDB) of the file profile.
+
+CSV_PROFILE_SQL = r"""
+WITH h AS (SELECT file_path, arg_min(line, line_no) AS header, count(*) AS n_lines,
+                  bool_and(try(decode(line)) IS NOT NULL) AS utf8
+           FROM export_lines GROUP BY file_path)
+SELECT file_path,
+       CASE WHEN octet_length(header) - octet_length(replace(header::VARCHAR, ';', '')::BLOB) >
+                 octet_length(header) - octet_length(replace(header::VARCHAR, ',', '')::BLOB) THEN ';' ELSE ',' END AS delimiter,
+       CASE WHEN utf8 THEN 'utf-8' ELSE 'cp1252' END AS encoding,
+       regexp_replace(regexp_extract(file_path, '([^/]*)$', 1), '\.csv$', '') AS table_name,
+       n_lines, starts_with(hex(header), 'EFBBBF') AS has_bom
+FROM h
+"""

@@ -13,7 +13,9 @@ from retail_audit.operators import retrieval as V
 from retail_audit.plans import audit_jobs as A
 from retail_audit.plans import audit_run as AR
 from retail_audit.plans import chat_jobs as CH
+from retail_audit.plans import import_jobs as IM
 from retail_audit.plans import retrieval_jobs as RV
+from retail_audit.sources import export_files as X
 
 ORACLE_CASES = {
     "repair_text": (A.repair_text_job, C.REPAIRED_ADJUSTMENTS_SQL),
@@ -62,4 +64,9 @@ ORACLE_CASES = {
     "question_intent_counts": (CH.question_intent_counts_job, Q.QUESTION_INTENT_COUNTS_SQL),
     "rows_to_documents": (RV.rows_to_documents_job, V.RETURN_DOCUMENTS_SQL),
     "nearest_documents": (RV.nearest_documents_job, V.NEAREST_DOCUMENTS_SQL),
+    "store_exchange_rate": (A.store_exchange_rate_job, D.STORE_EXCHANGE_RATE_SQL),
+    "store_cancellation_rate": (A.store_cancellation_rate_job, D.STORE_CANCELLATION_RATE_SQL),
+    "repeat_customers": (A.repeat_customers_job, D.REPEAT_CUSTOMERS_SQL),
+    "repeat_products": (A.repeat_products_job, D.REPEAT_PRODUCTS_SQL),
+    "csv_profile": (IM.csv_profile_job, X.CSV_PROFILE_SQL),
 }
