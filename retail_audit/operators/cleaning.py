@@ -84,7 +84,7 @@ def clean_dates(frames: dict[str, tuple[DataFrame, str]], default_year: int = 20
     return out
 
 
-# Reference SQL (DuckDB) over the raw tables.
+# Oracle SQL (DuckDB) over the raw tables.
 
 _RETURN_COLS = [
     "ID_DEVOLUCAO",

@@ -120,7 +120,7 @@ def purge_sessions(log: DataFrame, chosen: F.Column, kept_path: str) -> DataFram
     )
 
 
-# Reference SQL (DuckDB) with the parameters of the registered queries.
+# Oracle SQL (DuckDB) with the parameters of the registered queries.
 
 SESSION_MESSAGES_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY timestamp, msg_id) AS INT) AS position, msg_id,

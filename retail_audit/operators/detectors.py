@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retail_audit.functions import pct_half_up, ratio_half_up
+from retail_audit.functions import ratio_half_up
 from retail_audit.operators.movements import MOVEMENTS_SQL as _M
 from retail_audit.operators.profiles import customer_stats, product_stats, store_stats
 from retail_audit.settings import DEFAULT_SETTINGS, AuditSettings
@@ -225,10 +225,24 @@ def repeat_customers(
     )
 
 
-def repeat_products(movements: DataFrame, settings: AuditSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """SKUs with at least the minimum number of movements over all time."""
-    stats = product_stats(movements)
+def repeat_products(
+    movements: DataFrame, settings: AuditSettings = DEFAULT_SETTINGS, with_sets: bool = True
+) -> DataFrame:
+    """SKUs with at least the minimum number of movements over all time.
+
+    Without `with_sets` only the counters are computed: no distinct users or
+    store list, which saves a shuffle when only the flags are needed.
+    """
     n = F.col("n_occurrences")
+    risk = F.when(n > settings.product_high_occurrences, F.lit(HIGH)).otherwise(F.lit(MEDIUM)).alias("risk")
+    if not with_sets:
+        from retail_audit.operators.profiles import _kind_counters
+
+        counts = movements.filter(F.col("sku").isNotNull()).groupBy("sku").agg(*_kind_counters())
+        return counts.filter(n >= settings.min_occurrences).select(
+            "sku", "n_occurrences", "n_exchanges", "n_cancellations", "n_adjustments", risk
+        )
+    stats = product_stats(movements)
     return stats.filter(n >= settings.min_occurrences).select(
         "sku",
         "n_occurrences",
@@ -238,7 +252,7 @@ def repeat_products(movements: DataFrame, settings: AuditSettings = DEFAULT_SETT
         "n_stores",
         "n_users",
         "stores",
-        F.when(n > settings.product_high_occurrences, F.lit(HIGH)).otherwise(F.lit(MEDIUM)).alias("risk"),
+        risk,
     )
 
 
@@ -251,11 +265,10 @@ __all__ = [
     "store_cancellation_rate",
     "store_exchange_rate",
     "store_stats",
-    "pct_half_up",
 ]
 
 
-# Reference SQL (DuckDB) with default settings.
+# Oracle SQL (DuckDB) with default settings.
 
 
 

@@ -166,7 +166,7 @@ def sku_reconciliation_report(gaps: DataFrame, spark, kinds=KINDS, n_examples: i
     )
 
 
-# Reference SQL (DuckDB) of the movements table over the raw tables.
+# Oracle SQL (DuckDB) of the movements table over the raw tables.
 
 MOVEMENTS_SQL = f"""
 SELECT 'return' AS kind, 0 AS kind_rank, row_id, {sql_clean('SKU')} AS sku, {sql_clean('LOJA')} AS store,

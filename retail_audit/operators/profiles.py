@@ -95,7 +95,7 @@ def product_stats(movements: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB).
+# Oracle SQL (DuckDB).
 
 STORE_STATS_SQL = f"""
 WITH c AS (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_audit.operators.cleaning import business_columns, row_fingerprint
+from retail_audit.operators.cleaning import row_fingerprint
 from retail_audit.operators.movements import KINDS, MOVEMENTS_SQL
 from retail_audit.operators.sql_parts import sql_fingerprint
 
@@ -95,4 +95,4 @@ SELECT k.kind, coalesce(n_rows, 0) AS n_rows, coalesce(n_missing_sku, 0) AS n_mi
 FROM kinds k LEFT JOIN c USING (kind) LEFT JOIN r USING (kind)
 """
 
-__all__ = ["business_columns", "collection_dedupe", "movement_quality_report", "repeated_rows"]
+__all__ = ["collection_dedupe", "movement_quality_report", "repeated_rows", "write_deduplicated"]

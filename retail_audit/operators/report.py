@@ -132,9 +132,9 @@ def fraud_findings(
                 stores=_list("stores"), skus=_list("skus")),
         ),
         _finding(
-            D.repeat_products(movements, settings), "repeat_products", with_details,
+            D.repeat_products(movements, settings, with_sets=with_details), "repeat_products", with_details,
             sku=F.col("sku"),
-            details=_details(n_occurrences=_s("n_occurrences"), n_exchanges=_s("n_exchanges"),
+            details=None if not with_details else _details(n_occurrences=_s("n_occurrences"), n_exchanges=_s("n_exchanges"),
                              n_cancellations=_s("n_cancellations"), n_adjustments=_s("n_adjustments"),
                              n_stores=_s("n_stores"), n_users=_s("n_users"), stores=_list("stores")),
         ),
@@ -256,7 +256,7 @@ def findings_export(spark: SparkSession, findings_with_details: DataFrame, path:
     return spark.read.schema(schema).option("header", True).csv(f"{path}/findings")
 
 
-# Reference SQL (DuckDB) with default settings.
+# Oracle SQL (DuckDB) with default settings.
 
 _NS, _NL = "CAST(NULL AS VARCHAR)", "CAST(NULL AS BIGINT)"
 

@@ -1,4 +1,4 @@
-"""DuckDB renderings of the cleaning rules, used to build reference SQL.
+"""DuckDB renderings of the cleaning rules, used to build oracle SQL.
 
 They restate in SQL what the column expressions of ``retail_audit.functions``
 compute, so tests can compare a Spark job with an independent engine.

@@ -217,8 +217,19 @@ def fraud_findings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.fraud_findings(persisted_movements(spark, tables_dir))
 
 
+_WRITTEN_FINDINGS: dict[tuple, str] = {}
+
+
 def _findings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return materialize(R.fraud_findings(persisted_movements(spark, tables_dir)), spark, "findings")
+    """The findings of the movements of `tables_dir`, written once and shared by the report jobs."""
+    movements = persisted_movements(spark, tables_dir)
+    key = tuple(movements.inputFiles())
+    path = _WRITTEN_FINDINGS.get(key)
+    if path is None or not fs.exists(spark, path):
+        path = new_work_dir(spark, "findings")
+        R.fraud_findings(movements).write.parquet(path)
+        _WRITTEN_FINDINGS[key] = path
+    return spark.read.parquet(path)
 
 
 def findings_by_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -179,7 +179,7 @@ def land_directory(spark: SparkSession, path: str, pattern: str = "*.csv") -> Da
     return files.select(relative.alias("file_path"), "content").mapInPandas(_split_file_lines, LINES_SCHEMA)
 
 
-# Reference SQL (DuckDB) of the file profile.
+# Oracle SQL (DuckDB) of the file profile.
 
 CSV_PROFILE_SQL = r"""
 WITH h AS (SELECT file_path, arg_min(line, line_no) AS header, count(*) AS n_lines,

@@ -1,4 +1,4 @@
-"""The queries that have reference SQL, with the job that computes each."""
+"""The queries that have oracle SQL, with the job that computes each."""
 
 from retail_audit.operators import cleaning as C
 from retail_audit.operators import conversations as H

@@ -1,4 +1,4 @@
-"""Helpers that compare a Spark result with DuckDB reference SQL over the same tables."""
+"""Helpers that compare a Spark result with DuckDB oracle SQL over the same tables."""
 
 from __future__ import annotations
 
@@ -40,7 +40,7 @@ def rows(seq) -> list[tuple]:
 
 
 def compare(spark_df, con, sql: str):
-    """(equal, spark_rows, duck_rows) for a Spark DataFrame against reference SQL."""
+    """(equal, spark_rows, duck_rows) for a Spark DataFrame against oracle SQL."""
     s = rows(spark_df.collect())
     o = rows(con.execute(sql).fetchall())
     return s == o, s, o

@@ -1,4 +1,4 @@
-"""Every query with reference SQL equals DuckDB's answer over the same tables."""
+"""Every query with oracle SQL equals DuckDB's answer over the same tables."""
 
 import os
 
