@@ -20,7 +20,7 @@ def folder(request, tables_root):
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE_CASES))
-def test_matches_reference_sql(spark, folder, name):
+def test_matches_oracle_sql(spark, folder, name):
     path, con = folder
     job, sql = ORACLE_CASES[name]
     ok, got, want = compare(job(spark, path), con, sql)
