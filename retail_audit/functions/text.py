@@ -68,3 +68,18 @@ def repair_text_expr(c: Column, fixes=TEXT_REPAIRS) -> Column:
     for search, replacement in fixes:
         out = F.replace(out, F.lit(search), F.lit(replacement))
     return out
+
+
+def with_clean_text(df, columns: list[str], keep: list[str], repair: bool = False):
+    """Project `keep` plus `columns` cleaned as `clean_text` does (repaired first when asked).
+
+    Each step is its own projection, so every cell is repaired, checked and
+    stripped once; the single-expression form evaluates some steps twice.
+    """
+    cur = df.select(*keep, *[(repair_text_expr(F.col(c)) if repair else F.col(c)).alias(c) for c in columns])
+    cur = cur.select(
+        *keep,
+        *[F.when(F.col(c).isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(F.col(c)).alias(c) for c in columns],
+    )
+    cur = cur.select(*keep, *[strip_space(F.col(c)).alias(c) for c in columns])
+    return cur.select(*keep, *[F.nullif(F.col(c), F.lit("")).alias(c) for c in columns])

@@ -34,15 +34,20 @@ def repair_text(df: DataFrame, fixes=None) -> DataFrame:
 
 def normalize_strings(df: DataFrame, id_column: str = ID_COLUMN) -> DataFrame:
     """Every non-id column as trimmed text, with missing markers and blanks as NULL."""
-    return df.select(
-        *[(F.col(c) if c == id_column else clean_text(F.col(c).cast("string")).alias(c)) for c in df.columns]
-    )
+    from retail_audit.functions.text import with_clean_text
+
+    keep = [id_column] if id_column in df.columns else []
+    others = [c for c in df.columns if c != id_column]
+    typed = df.select(*keep, *[F.col(c).cast("string").alias(c) for c in others])
+    return with_clean_text(typed, others, keep).select(*df.columns)
 
 
 def row_fingerprint(df: DataFrame, columns: list[str] | None = None, id_column: str = ID_COLUMN) -> DataFrame:
     """Add `_hash`, the SHA-256 content fingerprint of the business columns in order."""
+    from retail_audit.functions.fingerprint import with_fingerprint
+
     cols = columns if columns is not None else business_columns(df, id_column)
-    return df.withColumn("_hash", fingerprint([F.col(c).cast("string") for c in cols]))
+    return with_fingerprint(df, cols, [c for c in df.columns if c != "_hash"])
 
 
 def normalize_typed(df: DataFrame, id_column: str = ID_COLUMN) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retail_audit.functions import clean_text
+from retail_audit.functions.text import with_clean_text
 from retail_audit.functions.dates import with_event_ts
 from retail_audit.functions.money import with_amounts
 from retail_audit.operators.sql_parts import sql_amount, sql_clean, sql_ts
@@ -64,22 +64,20 @@ def movement_rows(df: DataFrame, kind: str, default_year: int = 2025, with_quali
     that every cell is stripped and parsed once.
     """
     roles = ALIASES[kind]
-    movement_type = (
-        F.lit(CANCELLATION_TYPE) if kind == "cancellation" else clean_text(_pick(df, roles["type"]))
-    )
-    source_id = clean_text(_pick(df, roles["source_id"])) if "source_id" in roles else F.lit(None).cast("string")
-    text = df.select(
+    raw = df.select(
         F.lit(kind).alias("kind"),
         F.lit(KIND_RANK[kind]).cast("int").alias("kind_rank"),
         F.col("row_id").cast("bigint").alias("row_id"),
-        clean_text(_pick(df, ("SKU",))).alias("sku"),
-        clean_text(_pick(df, ("LOJA",))).alias("store"),
-        clean_text(_pick(df, ("IDUSUARIO",))).alias("user_id"),
+        _pick(df, ("SKU",)).alias("sku"),
+        _pick(df, ("LOJA",)).alias("store"),
+        _pick(df, ("IDUSUARIO",)).alias("user_id"),
         _pick(df, roles["date"]).alias("_date"),
-        movement_type.alias("movement_type"),
+        (F.lit(CANCELLATION_TYPE) if kind == "cancellation" else _pick(df, roles["type"])).alias("movement_type"),
         _pick(df, roles["amount"]).alias("_amount"),
-        source_id.alias("source_id"),
+        (_pick(df, roles["source_id"]) if "source_id" in roles else F.lit(None).cast("string")).alias("source_id"),
     )
+    texts = ["sku", "store", "user_id", "source_id"] + ([] if kind == "cancellation" else ["movement_type"])
+    text = with_clean_text(raw, texts, [c for c in raw.columns if c not in texts]).select(*raw.columns)
     keep = [c for c in text.columns if c not in ("_date",)]
     dated = with_event_ts(text, "_date", keep, "event_ts", default_year)
     keep = [c for c in dated.columns if c != "_amount"]

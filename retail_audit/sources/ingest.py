@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from retail_audit import fs
 from retail_audit.functions import clean_text, repair_text_expr
-from retail_audit.functions.fingerprint import FINGERPRINT_SEPARATOR, MISSING_RENDERING
+from retail_audit.functions.fingerprint import FINGERPRINT_SEPARATOR, MISSING_RENDERING, non_null
 from retail_audit.operators.cleaning import business_columns
 from retail_audit.operators.ordering import with_global_position
 from retail_audit.sources.export_files import csv_profile, parsed_rows
@@ -38,19 +38,20 @@ def with_batch_fingerprints(rows: DataFrame) -> DataFrame:
     """Add `target` and `_hash` (over the row's own header columns, in header order)."""
     parts = F.transform(F.col("values"), lambda v: F.coalesce(_clean(v), F.lit(MISSING_RENDERING)))
     return rows.withColumn("target", target_of(F.col("table_name"))).withColumn(
-        "_hash", F.sha2(F.array_join(parts, FINGERPRINT_SEPARATOR, MISSING_RENDERING), 256)
+        "_hash", non_null(F.sha2(F.array_join(parts, FINGERPRINT_SEPARATOR, MISSING_RENDERING), 256))
     )
 
 
 def stored_fingerprints(table: DataFrame, target: str) -> DataFrame:
     """(target, _hash) of a stored table: its `_hash` column, else computed over its content."""
-    from retail_audit.functions import fingerprint
+    from retail_audit.functions.fingerprint import with_fingerprint
 
     if "_hash" in table.columns:
-        h = F.coalesce(F.col("_hash"), fingerprint([F.col(c).cast("string") for c in business_columns(table)]))
-    else:
-        h = fingerprint([F.col(c).cast("string") for c in business_columns(table)])
-    return table.select(F.lit(target).alias("target"), h.alias("_hash"))
+        stored = table.filter(F.col("_hash").isNotNull()).select(F.lit(target).alias("target"), "_hash")
+        missing = table.filter(F.col("_hash").isNull())
+        computed = with_fingerprint(missing, business_columns(table), []).select(F.lit(target).alias("target"), "_hash")
+        return stored.unionByName(computed)
+    return with_fingerprint(table, business_columns(table), []).select(F.lit(target).alias("target"), "_hash")
 
 
 def new_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
@@ -97,23 +98,40 @@ def write_inserted(
 ) -> list[str]:
     """Append the inserted rows to `out_dir`/<target> with fresh increasing row_id and `_hash`.
 
+    All inserted rows are numbered in one pass, ordered by target, file and
+    line; each target's ids continue after its largest stored row_id.
     Values are stored cleaned (repaired, trimmed, missing as NULL) under the
     target's columns; a new target takes the sorted header names of its
     files.  Returns the targets written.
     """
+    from retail_audit.session import materialize
+
     present = sorted(r[0] for r in inserted.select("target").distinct().collect())
+    if not present:
+        return []
+    maxima = None
+    for target in present:
+        if target in targets:
+            m = targets[target].select(F.lit(target).alias("target"), F.max("row_id").cast("bigint").alias("_max"))
+            maxima = m if maxima is None else maxima.unionByName(m)
+    numbered = with_global_position(inserted, [F.col("target"), F.col("file_path"), F.col("line_no")], name="_pos")
+    firsts = numbered.groupBy("target").agg(F.min("_pos").alias("_first"))
+    if maxima is not None:
+        firsts = firsts.join(maxima, "target", "left")
+    else:
+        firsts = firsts.withColumn("_max", F.lit(None).cast("bigint"))
+    ids = numbered.join(F.broadcast(firsts), "target").withColumn(
+        "row_id", (F.coalesce("_max", F.lit(0)) + F.col("_pos") - F.col("_first") + 1).cast("bigint")
+    )
+    ids = materialize(ids.drop("_pos", "_first", "_max"), spark, "ingest-ids")
     for target in present:
-        rows = inserted.filter(F.col("target") == target)
+        rows = ids.filter(F.col("target") == target)
         if target in targets:
             columns = business_columns(targets[target])
-            start = targets[target].select(F.coalesce(F.max("row_id"), F.lit(0)).cast("bigint")).scalar()
         else:
             headers = rows.select(F.explode("header").alias("h")).distinct().collect()
             columns = sorted(h[0] for h in headers if h[0] is not None)
-            start = F.lit(0).cast("bigint")
-        keyed = rows.select("file_path", "line_no", "_hash", *[_clean(_cell(c)).alias(c) for c in columns])
-        numbered = with_global_position(keyed, [F.col("file_path"), F.col("line_no")], name="_pos")
-        out = numbered.select((start + F.col("_pos")).cast("bigint").alias("row_id"), *columns, "_hash")
+        out = rows.select("row_id", *[_clean(_cell(c)).alias(c) for c in columns], "_hash")
         out.write.mode("append").parquet(f"{out_dir}/{target}")
     return present
 
