@@ -28,20 +28,24 @@ def run_audit(
     cancellations: DataFrame,
     out_dir: str,
     settings: AuditSettings = DEFAULT_SETTINGS,
+    movements: DataFrame | None = None,
 ) -> DataFrame:
     """Run the audit into `out_dir` and return the findings table as written.
 
-    Layout of `out_dir`: movements/, findings/ (with details), by_type/,
-    by_risk/, summary/, recommendations/, export/ and run/ (settings, start
-    time and duration as one JSON row).
+    Layout of `out_dir`: movements/ (unless an already written movements
+    table is given), findings/ (with details), by_type/, by_risk/, summary/,
+    recommendations/, export/ and run/ (settings, start time, duration and
+    the movements' location as one JSON row).
     """
     started = dt.datetime.now(dt.timezone.utc)
     clock = time.monotonic()
-    movements_path = f"{out_dir}/movements"
-    unify_movements(returns, adjustments, cancellations, settings.default_year).write.mode("errorifexists").parquet(
-        movements_path
-    )
-    movements = spark.read.parquet(movements_path)
+    if movements is None:
+        movements_path = f"{out_dir}/movements"
+        unify_movements(returns, adjustments, cancellations, settings.default_year).write.mode(
+            "errorifexists"
+        ).parquet(movements_path)
+        movements = spark.read.parquet(movements_path)
+    movements_files = movements.inputFiles()
 
     findings_path = f"{out_dir}/findings"
     R.fraud_findings(movements, settings, with_details=True).write.mode("errorifexists").parquet(findings_path)
@@ -57,6 +61,8 @@ def run_audit(
         "started_at": started.isoformat(),
         "duration_s": round(time.monotonic() - clock, 3),
         "settings": settings.as_dict(),
+        "movement_files": len(movements_files),
+        "movements": sorted({f.rsplit("/kind=", 1)[0] for f in movements_files})[:1],
     }
     spark.createDataFrame([(json.dumps(run, sort_keys=True),)], "run string").write.mode("errorifexists").text(
         f"{out_dir}/run"
@@ -65,9 +71,15 @@ def run_audit(
 
 
 def fraud_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The audit over the three tables of `tables_dir`, written under a new work folder."""
+    """The audit over the three tables of `tables_dir`, written under a new work folder.
+
+    The movements table is the one the session already wrote for this source
+    snapshot, or is written now, once.
+    """
+    from retail_audit.plans.audit_jobs import load_movements
+
     r, a, c = T.read_movement_tables(spark, tables_dir)
-    return run_audit(spark, r, a, c, new_work_dir(spark, "audit"))
+    return run_audit(spark, r, a, c, new_work_dir(spark, "audit"), movements=load_movements(spark, tables_dir))
 
 
 def findings_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
