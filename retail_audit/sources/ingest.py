@@ -65,29 +65,38 @@ def new_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
     return earliest.join(stored, ["target", "_hash"], "left_anti").select("r.*")
 
 
-def load_plan(spark: SparkSession, lines: DataFrame, targets: dict[str, DataFrame]):
+def load_plan(spark: SparkSession, lines: DataFrame, stored_for):
     """(profile, batch rows with fingerprints, rows to insert) for a landing table.
 
-    Each of the three is written once to the work folder: the parse of the
-    landed lines runs a single time however many reports read it.
+    `stored_for(targets)` gives the stored (target, _hash) pairs of the named
+    targets.  Each result is written once to the work folder: the parse of
+    the landed lines runs a single time however many reports read it.
     """
     from retail_audit.session import materialize
 
     profile = materialize(csv_profile(lines), spark, "ingest-profile")
     batch = materialize(with_batch_fingerprints(parsed_rows(lines, profile)), spark, "ingest-batch")
-    present = [r[0] for r in batch.select("target").distinct().collect()]
-    stored = None
-    for target, table in targets.items():
-        if target not in present:
-            continue
-        fp = stored_fingerprints(table, target)
-        stored = fp if stored is None else stored.unionByName(fp)
-    if stored is None:
-        stored = spark.createDataFrame([], "target string, _hash string")
-    inserted = materialize(new_rows(batch, stored), spark, "ingest-new")
+    present = sorted(r[0] for r in batch.select("target").distinct().collect())
+    inserted = materialize(new_rows(batch, stored_for(present)), spark, "ingest-new")
     return profile, batch, inserted
 
 
+def fingerprint_index(spark: SparkSession, base: DataFrame, target: str, out_dir: str) -> DataFrame:
+    """(target, _hash) of a base table, computed once per base snapshot and kept under `out_dir`.
+
+    Later loads into the same tables read the stored hashes instead of
+    hashing every base row again.
+    """
+    import hashlib
+
+    files = base.inputFiles()
+    snapshot = hashlib.sha1(repr(fs.signature(spark, files) if files else ()).encode()).hexdigest()[:16]
+    path = f"{out_dir}/_fingerprints/{target}-{snapshot}"
+    if not fs.has_parquet(spark, path):
+        stored_fingerprints(base, target).write.mode("overwrite").parquet(path)
+    return spark.read.schema("target string, _hash string").parquet(path)
+
+
 def _cell(name: str) -> F.Column:
     pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
     return F.when(pos > 0, F.element_at(F.col("values"), pos))
@@ -164,11 +173,27 @@ def ingest_append(
         if t is not None:
             targets[name] = t
     for entry in fs.list_dirs(spark, out_dir):
-        if entry not in targets:
+        if entry not in targets and not entry.startswith("_"):
             t = read_target(spark, None, f"{out_dir}/{entry}")
             if t is not None:
                 targets[entry] = t
-    profile, batch, inserted = load_plan(spark, lines, targets)
+
+    def stored_for(present: list[str]) -> DataFrame:
+        parts = []
+        for target in present:
+            if target in base_tables:
+                parts.append(fingerprint_index(spark, base_tables[target], target, out_dir))
+            appended = f"{out_dir}/{target}"
+            if fs.has_parquet(spark, appended):
+                parts.append(spark.read.parquet(appended).select(F.lit(target).alias("target"), "_hash"))
+        if not parts:
+            return spark.createDataFrame([], "target string, _hash string")
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    profile, batch, inserted = load_plan(spark, lines, stored_for)
     from retail_audit.session import materialize
 
     per_file_read = batch.groupBy("file_path").agg(F.count(F.lit(1)).alias("rows_read"))
