@@ -130,3 +130,46 @@ SELECT sku, {_COUNTERS_SQL},
        coalesce(list_sort(list_distinct(list(store))), []) AS stores
 FROM ({MOVEMENTS_SQL}) m WHERE sku IS NOT NULL GROUP BY sku
 """
+
+
+def store_daily_rates(movements: DataFrame) -> DataFrame:
+    """Per store and calendar day: returns, exchanges, cancellations and the two rates.
+
+    The same counters and denominators as store_stats, split by day, to show
+    when a store's exchange or cancellation rate moved.  Undated rows are
+    left out.
+    """
+    counts = (
+        movements.filter(
+            F.col("store").isNotNull() & F.col("event_ts").isNotNull() & F.col("kind").isin("return", "cancellation")
+        )
+        .groupBy("store", F.to_date("event_ts").alias("event_date"))
+        .agg(
+            F.count(F.lit(1)).alias("n_movements"),
+            F.count_if((F.col("kind") == "return") & is_exchange(F.col("movement_type"))).alias("n_exchanges"),
+            F.count_if(F.col("kind") == "cancellation").alias("n_cancellations"),
+        )
+    )
+    return counts.select(
+        "store",
+        "event_date",
+        "n_movements",
+        "n_exchanges",
+        "n_cancellations",
+        pct_half_up(F.col("n_exchanges"), F.col("n_movements")).alias("exchange_pct"),
+        pct_half_up(F.col("n_cancellations"), F.col("n_movements")).alias("cancellation_pct"),
+    )
+
+
+STORE_DAILY_RATES_SQL = f"""
+WITH c AS (
+  SELECT store, CAST(event_ts AS DATE) AS event_date, count(*) AS n_movements,
+         count_if(kind = 'return' AND coalesce(contains(upper(movement_type), 'TROCA'), false)) AS n_exchanges,
+         count_if(kind = 'cancellation') AS n_cancellations
+  FROM ({MOVEMENTS_SQL}) m
+  WHERE store IS NOT NULL AND event_ts IS NOT NULL AND kind IN ('return', 'cancellation') GROUP BY ALL)
+SELECT store, event_date, n_movements, n_exchanges, n_cancellations,
+       {sql_pct('n_exchanges', 'n_movements')} AS exchange_pct,
+       {sql_pct('n_cancellations', 'n_movements')} AS cancellation_pct
+FROM c
+"""

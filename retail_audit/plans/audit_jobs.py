@@ -295,3 +295,7 @@ def approx_product_reach_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from retail_audit.operators import sketches as S
 
     return S.approx_product_reach(load_movements(spark, tables_dir))
+
+
+def store_daily_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.store_daily_rates(load_movements(spark, tables_dir))

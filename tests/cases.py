@@ -69,4 +69,5 @@ ORACLE_CASES = {
     "repeat_customers": (A.repeat_customers_job, D.REPEAT_CUSTOMERS_SQL),
     "repeat_products": (A.repeat_products_job, D.REPEAT_PRODUCTS_SQL),
     "csv_profile": (IM.csv_profile_job, X.CSV_PROFILE_SQL),
+    "store_daily_rates": (A.store_daily_rates_job, P.STORE_DAILY_RATES_SQL),
 }
