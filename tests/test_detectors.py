@@ -167,3 +167,16 @@ def test_repartitioning_changes_nothing(spark, partitions):
     base = sorted(map(tuple, R.fraud_findings(m).collect()), key=repr)
     again = sorted(map(tuple, R.fraud_findings(m.repartition(partitions)).collect()), key=repr)
     assert base == again
+
+
+def test_top_values_ties_and_missing_group(spark):
+    from retail_audit.operators.explore import top_values
+
+    rows = [("return", i, "A", st, "u", T0, "x") for i, st in enumerate(["b", "a", None, "c", "c", None, "a", "b"])]
+    out = [(r.position, r.value, r.n_rows) for r in top_values(movements(spark, rows), "store", 3).collect()]
+    # Four groups of two rows: ties go by value, the N/A group after any text.
+    assert out == [(1, "a", 2), (2, "b", 2), (3, "c", 2)]
+    out = [(r.value, r.n_rows) for r in top_values(movements(spark, rows), "store", 10).collect()]
+    assert out[-1] == ("N/A", 2)
+    known = [(r.value, r.n_rows) for r in top_values(movements(spark, rows), "store", 10, drop_missing=True).collect()]
+    assert ("N/A", 2) not in known and len(known) == 3
