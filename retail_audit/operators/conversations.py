@@ -28,7 +28,7 @@ def prepare_messages(batch: DataFrame, now: dt.datetime, id_offset: F.Column | i
     missing client time becomes now; created_at is now for every row.
     message_id is the batch's msg_id shifted past the ids already stored.
     """
-    now_lit = F.lit(now).cast("timestamp_ntz")
+    now_lit = F.lit(now.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
     new_session = F.concat(F.lit("session_"), F.date_format(now_lit, "yyyyMMdd_HHmmss"))
     ident = F.col("msg_id") if "msg_id" in batch.columns else F.monotonically_increasing_id()
     offset = id_offset if isinstance(id_offset, F.Column) else F.lit(id_offset)
