@@ -70,16 +70,25 @@ def repair_text_expr(c: Column, fixes=TEXT_REPAIRS) -> Column:
     return out
 
 
+def _sql_literal(text: str) -> str:
+    """A Spark SQL string literal (backslashes and quotes escaped)."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+_TOKENS_SQL = ", ".join(_sql_literal(t) for t in MISSING_TOKENS)
+_EDGE_SPACE_SQL = _sql_literal(_EDGE_SPACE)
+
+
 def with_clean_text(df, columns: list[str], keep: list[str], repair: bool = False):
     """Project `keep` plus `columns` cleaned as `clean_text` does (repaired first when asked).
 
     Each step is its own projection, so every cell is repaired, checked and
     stripped once; the single-expression form evaluates some steps twice.
+    Steps are written as SQL expressions, one parse per column and step.
     """
     cur = df.select(*keep, *[(repair_text_expr(F.col(c)) if repair else F.col(c)).alias(c) for c in columns])
     cur = cur.select(
-        *keep,
-        *[F.when(F.col(c).isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(F.col(c)).alias(c) for c in columns],
+        *keep, *[F.expr(f"CASE WHEN `{c}` IN ({_TOKENS_SQL}) THEN NULL ELSE `{c}` END").alias(c) for c in columns]
     )
-    cur = cur.select(*keep, *[strip_space(F.col(c)).alias(c) for c in columns])
-    return cur.select(*keep, *[F.nullif(F.col(c), F.lit("")).alias(c) for c in columns])
+    cur = cur.select(*keep, *[F.expr(f"regexp_replace(`{c}`, {_EDGE_SPACE_SQL}, '')").alias(c) for c in columns])
+    return cur.select(*keep, *[F.expr(f"nullif(`{c}`, '')").alias(c) for c in columns])

@@ -103,3 +103,14 @@ def test_fingerprint_matches_hashlib(spark):
 def test_percent_half_up(spark, num, den, pct):
     df = spark.createDataFrame([(num, den)], "a bigint, b bigint")
     assert df.select(pct_half_up(F.col("a"), F.col("b"))).first()[0] == Decimal(pct)
+
+
+def test_staged_cleaner_equals_expression(spark):
+    from retail_audit.functions.text import with_clean_text
+
+    # Made-up cells with escapes, quotes and Unicode spaces.
+    values = ["  x ", "a\\b ", "it's", "\t", "NA", " NA", "x　y", None, "\\", "Sa?a "]
+    df = one_column(spark, values)
+    staged = [r.v for r in with_clean_text(df, ["v"], ["row_id"], repair=True).orderBy("row_id").collect()]
+    direct = [r[0] for r in df.orderBy("row_id").select(clean_text(repair_text_expr(F.col("v")))).collect()]
+    assert staged == direct == ["x", "a\\b", "it's", None, None, "NA", "x　y", None, "\\", "Saída"]
