@@ -31,11 +31,23 @@ def load_batch(spark: SparkSession, lines: DataFrame, batch_id: int, base_tables
 
 
 def incremental_import_stream(
-    spark: SparkSession, landing_folder: str, base_tables: dict, out_dir: str, checkpoint: str, state_dir: str
+    spark: SparkSession,
+    landing_folder: str,
+    base_tables: dict,
+    out_dir: str,
+    checkpoint: str,
+    state_dir: str,
+    files_per_batch: int = 8,
 ) -> DataFrame:
-    """Consume newly landed files (each a Parquet file of export lines); return rows inserted per table name."""
+    """Consume newly landed files (each a Parquet file of export lines); return rows inserted per table name.
+
+    A micro-batch takes up to `files_per_batch` whole files in landing order,
+    so a file is never split across batches and earlier files win ties.
+    """
     lines = (
-        spark.readStream.schema(T.SCHEMAS[T.EXPORT_LINES]).option("maxFilesPerTrigger", 1).parquet(landing_folder)
+        spark.readStream.schema(T.SCHEMAS[T.EXPORT_LINES])
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(landing_folder)
     )
     query = (
         lines.writeStream.option("checkpointLocation", checkpoint)
