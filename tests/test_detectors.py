@@ -180,3 +180,13 @@ def test_top_values_ties_and_missing_group(spark):
     assert out[-1] == ("N/A", 2)
     known = [(r.value, r.n_rows) for r in top_values(movements(spark, rows), "store", 10, drop_missing=True).collect()]
     assert ("N/A", 2) not in known and len(known) == 3
+
+
+def test_top_values_large_n_matches_small_n(spark):
+    from retail_audit.operators import explore as E
+
+    rows = [("return", i, "A", f"S{i % 7}" if i % 11 else None, "u", T0, "x") for i in range(200)]
+    m = movements(spark, rows)
+    small = [tuple(r) for r in E.top_values(m, "store", 50).collect()]
+    large = sorted((tuple(r) for r in E.top_values(m, "store", E.TOP_K_IN_MEMORY + 1).collect()), key=lambda r: r[0])
+    assert small == large and [r[0] for r in large] == list(range(1, len(large) + 1))
