@@ -5,24 +5,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retail_audit.session import materialize
 
-def with_global_position(df: DataFrame, order: list[Column], name: str = "position", partitions: int | None = None) -> DataFrame:
+# Row numbers inside a range fill the low bits of Spark's monotonic ids.
+_LOCAL_BITS = 33
+
+
+def with_global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Number rows 1..n in `order`, which must be a total order (ties broken).
 
-    The rows are range-partitioned on the order, numbered inside each range,
-    and shifted by the row counts of the earlier ranges.  The table of
+    The rows are range-partitioned on the order, numbered inside each range
+    and written once; ranges and counts are then read from that copy, because
+    planning the ranges again could cut them elsewhere.  The table of
     per-range counts has one row per partition, so broadcasting it is safe.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
-    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_range",
-        (F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    stored = materialize(ordered.withColumn("_place", F.monotonically_increasing_id()), df.sparkSession, "ordered")
+    place = stored.withColumn("_range", F.shiftright("_place", _LOCAL_BITS)).withColumn(
+        "_local", F.col("_place").bitwiseAND((1 << _LOCAL_BITS) - 1)
     )
+    sizes = place.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     return (
-        local.join(F.broadcast(offsets), "_range")
-        .withColumn(name, (F.coalesce("_offset", F.lit(0)) + F.col("_local")).cast("bigint"))
-        .drop("_range", "_local", "_offset")
+        place.join(F.broadcast(offsets), "_range")
+        .withColumn(name, F.col("_offset") + F.col("_local") + 1)
+        .drop("_place", "_range", "_local", "_offset")
     )
