@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retail_audit.llm import near_dedup, packing, token_files
+from retail_audit.llm import languages, near_dedup, packing, token_files
 from retail_audit.llm.encoding import tokenizer_path
 from retail_audit.tables import table_path
 
@@ -27,3 +27,8 @@ def write_token_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint and the near-duplicate group it is in."""
     return near_dedup.near_duplicate_groups(_table(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The predicted language of every document, with its share of the text."""
+    return languages.identify_languages(_table(spark, tables_dir, "documents"))
