@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retail_audit.llm import languages, near_dedup, packing, token_files
+from retail_audit.llm import languages, near_dedup, packing, quality, token_files
 from retail_audit.llm.encoding import tokenizer_path
 from retail_audit.tables import table_path
 
@@ -32,3 +32,8 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The predicted language of every document, with its share of the text."""
     return languages.identify_languages(_table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality counts of every document and whether the rules keep it."""
+    return quality.apply_rules(_table(spark, tables_dir, "documents")).drop("rejected_by")
