@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retail_audit.llm import languages, near_dedup, packing, quality, token_files
+from retail_audit.llm import languages, near_dedup, packing, quality, secrets, token_files
 from retail_audit.llm.encoding import tokenizer_path
 from retail_audit.tables import table_path
 
@@ -37,3 +37,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counts of every document and whether the rules keep it."""
     return quality.apply_rules(_table(spark, tables_dir, "documents")).drop("rejected_by")
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passwords, keys and other secrets in every document, with their places."""
+    return secrets.find_secrets(_table(spark, tables_dir, "documents"))
