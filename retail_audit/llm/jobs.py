@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retail_audit.llm import languages, near_dedup, packing, quality, secrets, token_files
+from retail_audit.llm import languages, line_dedup, near_dedup, packing, quality, secrets, token_files
 from retail_audit.llm.encoding import tokenizer_path
 from retail_audit.tables import table_path
 
@@ -42,3 +42,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passwords, keys and other secrets in every document, with their places."""
     return secrets.find_secrets(_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without line runs that an earlier document has, and how many lines went."""
+    cleaned = line_dedup.remove_repeated_lines(_table(spark, tables_dir, "documents"))
+    return cleaned.select("doc_id", "text", "n_removed")
