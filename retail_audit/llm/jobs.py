@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retail_audit.llm import languages, line_dedup, near_dedup, packing, quality, secrets, token_files
+from retail_audit.llm import decontamination, languages, line_dedup, near_dedup, packing, passages, quality, secrets, token_files
 from retail_audit.llm.encoding import tokenizer_path
 from retail_audit.tables import table_path
 
@@ -48,3 +48,13 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
     """Every document's text without line runs that an earlier document has, and how many lines went."""
     cleaned = line_dedup.remove_repeated_lines(_table(spark, tables_dir, "documents"))
     return cleaned.select("doc_id", "text", "n_removed")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold which benchmark items."""
+    return decontamination.find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents copy from others."""
+    return passages.repeated_passages(_table(spark, tables_dir, "documents"))
