@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import re
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 
@@ -97,3 +97,9 @@ class _WordIds(dict):
             ids = self.encoder.encode_alone(self.prefix + word)
         self[word] = ids
         return ids
+
+
+@lru_cache(1)
+def shared_encoder(path: str) -> TextEncoder:
+    """The process' encoder: the tasks that a worker runs one after the other share its words."""
+    return TextEncoder(path)

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retail_audit.llm.encoding import TextEncoder
+from retail_audit.llm.encoding import shared_encoder
 from retail_audit.session import materialize
 
 CAPACITY = 1024
@@ -150,7 +150,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, e
     """The pieces of every document, each numbered among those of its length in the same task."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, ranks, task = TextEncoder(tokenizer), Counter(), TaskContext.get().partitionId()
+        encoder, ranks, task = shared_encoder(tokenizer), Counter(), TaskContext.get().partitionId()
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows: list[tuple] = []

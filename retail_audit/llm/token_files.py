@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retail_audit.llm.encoding import TextEncoder
+from retail_audit.llm.encoding import shared_encoder
 from retail_audit.session import materialize, new_work_dir
 
 MAGIC = b"TOKSHRD1"
@@ -149,7 +149,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard = TextEncoder(tokenizer), TaskContext.get().partitionId()
+        encoder, shard = shared_encoder(tokenizer), TaskContext.get().partitionId()
         uri = f"{folder}/shard-{shard:06d}-{uuid.uuid4().hex}.tok"
         width, end = encoder.dtype.itemsize, np.array([end_id], encoder.dtype).tobytes()
         lengths, names, unnamed, out = [], [], 0, None
