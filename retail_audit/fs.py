@@ -25,17 +25,27 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def has_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether `path` holds at least one Parquet data file (recursively)."""
+    """Whether `path` holds at least one committed Parquet file (recursively).
+
+    Files under hidden folders, such as those of a write that was interrupted, do not count.
+    """
     fs, p = _fs_and_path(spark, path)
     if not fs.exists(p):
         return False
+    root = fs.getFileStatus(p).getPath().toUri().getPath()
     files = fs.listFiles(p, True)
     while files.hasNext():
-        if files.next().getPath().getName().endswith(".parquet"):
+        inner = files.next().getPath().toUri().getPath()[len(root) :].strip("/")
+        if inner.endswith(".parquet") and not any(part.startswith(("_", ".")) and "=" not in part for part in inner.split("/")):
             return True
     return False
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the write of the table at `path` has ended well."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
 def signature(spark: SparkSession, paths: list[str]) -> tuple:
     """(path, length, modification time) of every file under `paths`; changes when the data does."""
     out = []

@@ -242,6 +242,16 @@ def export_rows(findings_with_details: DataFrame) -> DataFrame:
     )
 
 
+# Quotes are doubled, as spreadsheets read them, and a key may hold a line break.
+CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
+
+
+def read_findings_export(spark: SparkSession, path: str) -> DataFrame:
+    """The export rows as read back from the files under `path`/findings."""
+    schema = "finding_type string, risk string, sku string, store string, customer string, details string"
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(f"{path}/findings")
+
+
 def findings_export(spark: SparkSession, findings_with_details: DataFrame, path: str) -> DataFrame:
     """Write the export rows under `path`/findings with the summary and counts beside them.
 
@@ -249,11 +259,10 @@ def findings_export(spark: SparkSession, findings_with_details: DataFrame, path:
     as read back from the written files.
     """
     rows = export_rows(findings_with_details)
-    rows.write.mode("errorifexists").option("header", True).csv(f"{path}/findings")
-    executive_summary(findings_with_details).write.mode("errorifexists").option("header", True).csv(f"{path}/summary")
-    findings_by_type(findings_with_details).write.mode("errorifexists").option("header", True).csv(f"{path}/by_type")
-    schema = "finding_type string, risk string, sku string, store string, customer string, details string"
-    return spark.read.schema(schema).option("header", True).csv(f"{path}/findings")
+    rows.write.mode("errorifexists").options(**CSV_OPTIONS).csv(f"{path}/findings")
+    executive_summary(findings_with_details).write.mode("errorifexists").options(**CSV_OPTIONS).csv(f"{path}/summary")
+    findings_by_type(findings_with_details).write.mode("errorifexists").options(**CSV_OPTIONS).csv(f"{path}/by_type")
+    return read_findings_export(spark, path)
 
 
 # Oracle SQL (DuckDB) with default settings.

@@ -86,9 +86,8 @@ def findings_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The audit's export rows, as read back from the written export files."""
     out_dir = new_work_dir(spark, "audit")
     r, a, c = T.read_movement_tables(spark, tables_dir)
-    run_audit(spark, r, a, c, out_dir)
-    schema = "finding_type string, risk string, sku string, store string, customer string, details string"
-    return spark.read.schema(schema).option("header", True).csv(f"{out_dir}/export/findings")
+    run_audit(spark, r, a, c, out_dir, movements=load_movements(spark, tables_dir))
+    return R.read_findings_export(spark, f"{out_dir}/export")
 
 
 def read_run_metadata(spark: SparkSession, out_dir: str) -> dict:

@@ -99,6 +99,13 @@ def header_width(lines: DataFrame) -> int:
     return int(n or 1)
 
 
+def _named_width(header: Column) -> Column:
+    """Fields up to the last one with a name; names may be missing before it."""
+    named = F.transform(F.reverse(header), lambda name: name.isNotNull())
+    first = F.array_position(named, F.lit(True))
+    return F.when(first > 0, F.size(header) - first + 1).otherwise(0).cast("int")
+
+
 def parsed_rows(lines: DataFrame, profile: DataFrame | None = None) -> DataFrame:
     """Data rows of every file: file_path, line_no, table_name, header (array) and values (array).
 
@@ -111,7 +118,7 @@ def parsed_rows(lines: DataFrame, profile: DataFrame | None = None) -> DataFrame
     first = fields.groupBy("file_path").agg(F.min("line_no").alias("_first"))
     with_first = fields.join(first, "file_path")
     headers = with_first.filter(F.col("line_no") == F.col("_first")).select(
-        "file_path", F.slice("fields", 1, F.size(F.array_compact("fields"))).alias("header")
+        "file_path", F.slice("fields", 1, _named_width(F.col("fields"))).alias("header")
     )
     data = with_first.filter((F.col("line_no") != F.col("_first")) & (F.col("text") != ""))
     joined = data.join(headers, "file_path")

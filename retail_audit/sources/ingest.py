@@ -92,7 +92,7 @@ def fingerprint_index(spark: SparkSession, base: DataFrame, target: str, out_dir
     files = base.inputFiles()
     snapshot = hashlib.sha1(repr(fs.signature(spark, files) if files else ()).encode()).hexdigest()[:16]
     path = f"{out_dir}/_fingerprints/{target}-{snapshot}"
-    if not fs.has_parquet(spark, path):
+    if not fs.is_complete(spark, path):
         stored_fingerprints(base, target).write.mode("overwrite").parquet(path)
     return spark.read.schema("target string, _hash string").parquet(path)
 

@@ -134,3 +134,22 @@ def test_land_directory_round_trip(spark):
     landed = sorted((r.file_path, r.line_no, bytes(r.line)) for r in X.land_directory(spark, root).collect())
     expected = sorted((p, n, bytes(b)) for p, n, b in landing(spark).collect())
     assert landed == expected
+
+
+def test_unnamed_header_field_keeps_later_columns(spark):
+    from retail_audit.sources.export_files import csv_scan
+
+    lines = [("X.csv", 1, b"A;;B;"), ("X.csv", 2, b"1;2;3;4")]
+    (row,) = csv_scan(spark.createDataFrame(lines, "file_path string, line_no bigint, line binary")).collect()
+    assert row.cells == {"A": "1", "B": "3"}
+
+
+def test_interrupted_writes_do_not_count(spark, tmp_path):
+    from retail_audit import fs
+
+    spark.range(3).write.parquet(f"{tmp_path}/whole")
+    half = tmp_path / "half" / "_temporary" / "0"
+    half.mkdir(parents=True)
+    (half / "part-0.parquet").write_bytes(b"")
+    assert fs.has_parquet(spark, f"{tmp_path}/whole") and fs.is_complete(spark, f"{tmp_path}/whole")
+    assert not fs.has_parquet(spark, f"{tmp_path}/half") and not fs.is_complete(spark, f"{tmp_path}/half")

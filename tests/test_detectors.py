@@ -188,5 +188,5 @@ def test_top_values_large_n_matches_small_n(spark):
     rows = [("return", i, "A", f"S{i % 7}" if i % 11 else None, "u", T0, "x") for i in range(200)]
     m = movements(spark, rows)
     small = [tuple(r) for r in E.top_values(m, "store", 50).collect()]
-    large = sorted((tuple(r) for r in E.top_values(m, "store", E.TOP_K_IN_MEMORY + 1).collect()), key=lambda r: r[0])
+    large = sorted((tuple(r) for r in E.top_values(m, "store", 20_000).collect()), key=lambda r: r[0])
     assert small == large and [r[0] for r in large] == list(range(1, len(large) + 1))
