@@ -16,6 +16,8 @@ from retail_audit.operators.profiles import customer_stats, product_stats, store
 from retail_audit.settings import DEFAULT_SETTINGS, AuditSettings
 
 HIGH, MEDIUM = "HIGH", "MEDIUM"
+# Rows of one key and time are dealt to tasks in blocks of 2 ** so many row ids.
+ID_BLOCK_BITS = 16
 
 
 def _near(a: F.Column, b: F.Column, hours: int) -> F.Column:
@@ -89,47 +91,38 @@ def _returns_for_overlap(movements: DataFrame) -> DataFrame:
 
 
 def adjustment_return_overlap(
-    movements: DataFrame, settings: AuditSettings = DEFAULT_SETTINGS, salt_buckets: int = 16
+    movements: DataFrame, settings: AuditSettings = DEFAULT_SETTINGS, block_bits: int = ID_BLOCK_BITS
 ) -> DataFrame:
     """Returns paired with adjustments of their SKU within the near interval.
 
     'last' pairs each return with the SKU's last-loaded adjustment (largest
-    row_id, whatever its date).  That side has one row per SKU; it is
-    replicated over `salt_buckets` salts so a hot SKU's returns spread over
-    that many tasks.  'all' pairs with every adjustment, joining on SKU and
-    time bucket so a hot SKU is compared only with nearby adjustments.
+    row_id, whatever its date), 'all' with every adjustment.  The join is on
+    SKU and time bucket, so returns meet only nearby adjustments, and on blocks
+    of row ids, so that no task gets all of a busy SKU's returns of one day.
+    An adjustment is copied only to blocks that hold such a return.
     """
     hours = settings.near_hours
-    returns = _returns_for_overlap(movements)
     adjustments = movements.filter((F.col("kind") == "adjustment") & F.col("sku").isNotNull())
     if settings.adjustment_choice == "last":
-        last = (
-            adjustments.groupBy("sku")
-            .agg(F.max(F.struct("row_id", "store", "event_ts")).alias("a"))
-            .select(
-                "sku",
-                F.col("a.row_id").alias("adjustment_row_id"),
-                F.col("a.store").alias("adjustment_store"),
-                F.col("a.event_ts").alias("adjustment_ts"),
-            )
-            .filter(F.col("adjustment_ts").isNotNull())
-            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-        )
-        salted = returns.withColumn("salt", F.pmod(F.xxhash64("return_row_id"), F.lit(salt_buckets)).cast("int"))
-        joined = salted.join(last, ["sku", "salt"])
-    elif settings.adjustment_choice == "all":
-        adj = adjustments.filter(F.col("event_ts").isNotNull()).select(
-            "sku",
-            F.col("row_id").alias("adjustment_row_id"),
-            F.col("store").alias("adjustment_store"),
-            F.col("event_ts").alias("adjustment_ts"),
-            F.explode(
-                F.array(*[time_bucket(F.col("event_ts"), hours) + F.lit(k) for k in (-1, 0, 1)])
-            ).alias("bucket"),
-        )
-        joined = returns.withColumn("bucket", time_bucket(F.col("return_ts"), hours)).join(adj, ["sku", "bucket"])
-    else:
+        last = adjustments.groupBy("sku").agg(F.max(F.struct("row_id", "store", "event_ts")).alias("a"))
+        adjustments = last.select("sku", "a.*")
+    elif settings.adjustment_choice != "all":
         raise ValueError(f"adjustment_choice must be 'last' or 'all', not {settings.adjustment_choice!r}")
+    near_buckets = F.array(*[time_bucket(F.col("event_ts"), hours) + F.lit(k) for k in (-1, 0, 1)])
+    adjustments = adjustments.filter(F.col("event_ts").isNotNull()).select(
+        "sku",
+        F.col("row_id").alias("adjustment_row_id"),
+        F.col("store").alias("adjustment_store"),
+        F.col("event_ts").alias("adjustment_ts"),
+        F.explode(near_buckets).alias("bucket"),
+    )
+    returns = (
+        _returns_for_overlap(movements)
+        .withColumn("bucket", time_bucket(F.col("return_ts"), hours))
+        .withColumn("block", F.shiftright("return_row_id", block_bits))
+    )
+    blocks = returns.select("sku", "bucket", "block").distinct()
+    joined = returns.join(adjustments.join(blocks, ["sku", "bucket"]), ["sku", "bucket", "block"])
     return joined.filter(_near(F.col("return_ts"), F.col("adjustment_ts"), hours)).select(
         *[c for c in _OVERLAP_COLUMNS if c != "risk"], F.lit(HIGH).alias("risk")
     )
@@ -164,30 +157,48 @@ def store_cancellation_rate(stats: DataFrame, settings: AuditSettings = DEFAULT_
 _EVENT = ["event_ts", "kind_rank", "row_id", "kind", "user_id", "movement_type", "amount"]
 
 
-def rapid_movements(movements: DataFrame, settings: AuditSettings = DEFAULT_SETTINGS) -> DataFrame:
+def _order_parts(ts: F.Column, kind_rank: F.Column, row_id: F.Column, block_bits: int) -> list[F.Column]:
+    """Columns that cut the order by time, kind and row id into consecutive parts.
+
+    A part is an hour.  Cells without a time of day all fall on the hour, so
+    rows exactly on it are cut further, by kind and block of row ids.
+    """
+    on_hour = (F.minute(ts) == 0) & (F.extract(F.lit("SECOND"), ts) == 0)
+    return [
+        _hour_index(ts).alias("hour"),
+        F.when(on_hour, kind_rank).otherwise(1 << 30).alias("part"),
+        F.when(on_hour, F.shiftright(row_id, block_bits)).otherwise(0).alias("block"),
+    ]
+
+
+def rapid_movements(
+    movements: DataFrame, settings: AuditSettings = DEFAULT_SETTINGS, block_bits: int = ID_BLOCK_BITS
+) -> DataFrame:
     """Consecutive movements of one SKU at one store at most `near_hours` apart.
 
     Order within (sku, store) is time, then kind (return, adjustment,
     cancellation), then row_id.  To keep a hot (sku, store) from landing in
-    one task, the window runs per (sku, store, hour); the pair that crosses
-    from one non-empty hour to the next is found from per-hour first and
-    last rows, whose count is bounded by the time span, not the data.
+    one task, the window runs per part of that order; the pair that crosses
+    from one part to the next is found from the parts' first and last rows.
     """
     hours = settings.near_hours
     rows = movements.filter(
         F.col("sku").isNotNull() & F.col("store").isNotNull() & F.col("event_ts").isNotNull()
-    ).select("sku", "store", _hour_index(F.col("event_ts")).alias("hour"), F.struct(*_EVENT).alias("e"))
+    ).select(
+        "sku", "store", *_order_parts(F.col("event_ts"), F.col("kind_rank"), F.col("row_id"), block_bits), F.struct(*_EVENT).alias("e")
+    )
+    parts = ["hour", "part", "block"]
 
-    inner_w = Window.partitionBy("sku", "store", "hour").orderBy(
+    inner_w = Window.partitionBy("sku", "store", *parts).orderBy(
         F.col("e.event_ts"), F.col("e.kind_rank"), F.col("e.row_id")
     )
     inner = rows.select("sku", "store", F.col("e").alias("a"), F.lead("e").over(inner_w).alias("b")).filter(
         F.col("b").isNotNull()
     )
 
-    per_hour = rows.groupBy("sku", "store", "hour").agg(F.min("e").alias("first"), F.max("e").alias("last"))
-    across_w = Window.partitionBy("sku", "store").orderBy("hour")
-    across = per_hour.select(
+    ends = rows.groupBy("sku", "store", *parts).agg(F.min("e").alias("first"), F.max("e").alias("last"))
+    across_w = Window.partitionBy("sku", "store").orderBy(*parts)
+    across = ends.select(
         "sku", "store", F.col("last").alias("a"), F.lead("first").over(across_w).alias("b")
     ).filter(F.col("b").isNotNull())
 

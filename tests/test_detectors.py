@@ -1,6 +1,7 @@
 """Detector thresholds at and just past each boundary, on hand-built movements."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -190,3 +191,23 @@ def test_top_values_large_n_matches_small_n(spark):
     small = [tuple(r) for r in E.top_values(m, "store", 50).collect()]
     large = sorted((tuple(r) for r in E.top_values(m, "store", 20_000).collect()), key=lambda r: r[0])
     assert small == large and [r[0] for r in large] == list(range(1, len(large) + 1))
+
+
+@pytest.mark.parametrize("block_bits", [2, 16])
+def test_busy_product_without_times_of_day_is_cut_into_blocks(spark, block_bits):
+    rng = random.Random(5)
+    days = [dt.datetime(2025, 1, 10), dt.datetime(2025, 1, 11), dt.datetime(2025, 1, 11, 9, 30), dt.datetime(2025, 1, 14)]
+    rows = [(rng.choice(list(RANK)), i, "A", "S1", "u", rng.choice(days), "x") for i in range(200)]
+    table = movements(spark, rows)
+    ordered = sorted(rows, key=lambda r: (r[5], RANK[r[0]], r[1]))
+    want = {(a[0], a[1], b[0], b[1]) for a, b in zip(ordered, ordered[1:]) if b[5] - a[5] <= dt.timedelta(hours=24)}
+    got = D.rapid_movements(table, block_bits=block_bits)
+    assert sorted(want) == sorted((r.first_kind, r.first_row_id, r.second_kind, r.second_row_id) for r in got.collect())
+
+    returns, adjustments = ([r for r in rows if r[0] == kind] for kind in ("return", "adjustment"))
+    close = {(r[1], a[1]) for r in returns for a in adjustments if abs(r[5] - a[5]) <= dt.timedelta(hours=24)}
+    pairs = D.adjustment_return_overlap(table, AuditSettings(adjustment_choice="all"), block_bits=block_bits)
+    assert sorted(close) == sorted((r.return_row_id, r.adjustment_row_id) for r in pairs.collect())
+
+    parts = table.select(*D._order_parts(F.col("event_ts"), F.col("kind_rank"), F.col("row_id"), 2)).filter("part < 3")
+    assert parts.groupBy(*parts.columns).count().filter("count > 4").isEmpty()
