@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retail_audit.session import materialize
+
 UTF8_BOM_HEX = "EFBBBF"
 
 # Windows-1252 differs from ISO-8859-1 only in bytes 0x80-0x9F.  These are the
@@ -36,13 +38,19 @@ def table_name_of(path: Column) -> Column:
 
 
 def csv_profile(lines: DataFrame) -> DataFrame:
-    """Per file: delimiter, encoding, table name, line count and byte-order mark.
+    """Per file: delimiter, encoding, table name, line count and byte-order mark."""
+    return file_profiles(lines).drop("first_line", "header_line")
+
+
+def file_profiles(lines: DataFrame) -> DataFrame:
+    """csv_profile, with the number and the bytes of each file's first line.
 
     The delimiter is ';' when the header holds more ';' than ',' bytes.  The
     encoding is UTF-8 when every line is valid UTF-8, else Windows-1252.
     """
     per_file = lines.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("n_lines"),
+        F.min("line_no").alias("first_line"),
         F.min_by("line", "line_no").alias("_header"),
         F.bool_and(F.is_valid_utf8(F.col("line").cast("string"))).alias("_utf8"),
     )
@@ -55,6 +63,8 @@ def csv_profile(lines: DataFrame) -> DataFrame:
         table_name_of(F.col("file_path")).alias("table_name"),
         F.col("n_lines").cast("bigint").alias("n_lines"),
         F.coalesce(_has_bom(F.col("_header")), F.lit(False)).alias("has_bom"),
+        "first_line",
+        F.col("_header").alias("header_line"),
     )
 
 
@@ -71,31 +81,21 @@ def _field_schema(width: int) -> str:
     return ", ".join(f"f{i} string" for i in range(width))
 
 
-def _fields(text: Column, sep: str, width: int) -> Column:
-    parsed = F.from_csv(text, _field_schema(width), {"sep": sep, "quote": '"', "escape": '"', "mode": "PERMISSIVE"})
-    return F.array(*[parsed.getField(f"f{i}") for i in range(width)])
+def split_fields(text: Column, delimiter: Column, width: int) -> Column:
+    """The line's fields in `width` slots, NULL where it has fewer."""
 
+    def split_at(sep: str) -> Column:
+        parsed = F.from_csv(text, _field_schema(width), {"sep": sep, "quote": '"', "escape": '"', "mode": "PERMISSIVE"})
+        # One-element array: the line is parsed once and its fields are then taken by name.
+        return F.transform(F.array(parsed), lambda p: F.array(*[p.getField(f"f{i}") for i in range(width)]))[0]
 
-def decoded_lines(lines: DataFrame, profile: DataFrame) -> DataFrame:
-    """Lines joined with their file's dialect and decoded to text."""
-    p = profile.select("file_path", "delimiter", "encoding", "table_name")
-    return lines.join(p, "file_path").select(
-        "file_path", "line_no", "table_name", "delimiter", "encoding", decode_line(F.col("line"), F.col("encoding")).alias("text")
-    )
+    return F.when(delimiter == ";", split_at(";")).otherwise(split_at(","))
 
 
-def split_fields(decoded: DataFrame, width: int) -> DataFrame:
-    """Add `fields`, the line split in its file's dialect into `width` slots."""
-    parts = []
-    for sep in (";", ","):
-        parts.append(decoded.filter(F.col("delimiter") == sep).withColumn("fields", _fields(F.col("text"), sep, width)))
-    return parts[0].unionByName(parts[1])
-
-
-def header_width(lines: DataFrame) -> int:
+def header_width(profiles: DataFrame) -> int:
     """An upper bound of the header field count over all files (one scalar to the driver)."""
-    headers = lines.groupBy("file_path").agg(F.min_by("line", "line_no").alias("h"))
-    n = headers.agg(F.max(F.greatest(_count_byte(F.col("h"), ";"), _count_byte(F.col("h"), ",")) + 1)).first()[0]
+    h = F.col("header_line")
+    n = profiles.agg(F.max(F.greatest(_count_byte(h, ";"), _count_byte(h, ",")) + 1)).first()[0]
     return int(n or 1)
 
 
@@ -106,29 +106,28 @@ def _named_width(header: Column) -> Column:
     return F.when(first > 0, F.size(header) - first + 1).otherwise(0).cast("int")
 
 
-def parsed_rows(lines: DataFrame, profile: DataFrame | None = None) -> DataFrame:
+def parsed_rows(lines: DataFrame, profiles: DataFrame | None = None) -> DataFrame:
     """Data rows of every file: file_path, line_no, table_name, header (array) and values (array).
 
     values has one slot per header name, NULL for missing fields; extra
-    fields are dropped.  Empty lines give no row.
+    fields are dropped.  Empty lines give no row.  `profiles` is a stored copy
+    of file_profiles; without it one is written.
     """
-    profile = profile if profile is not None else csv_profile(lines)
-    width = header_width(lines)
-    fields = split_fields(decoded_lines(lines, profile), width)
-    first = fields.groupBy("file_path").agg(F.min("line_no").alias("_first"))
-    with_first = fields.join(first, "file_path")
-    headers = with_first.filter(F.col("line_no") == F.col("_first")).select(
-        "file_path", F.slice("fields", 1, _named_width(F.col("fields"))).alias("header")
+    if profiles is None:
+        profiles = materialize(file_profiles(lines), lines.sparkSession, "file-profiles")
+    width = header_width(profiles)
+    names = split_fields(decode_line(F.col("header_line"), F.col("encoding")), F.col("delimiter"), width)
+    files = profiles.withColumn("names", names).select(
+        "file_path", "table_name", "delimiter", "encoding", "first_line", F.slice("names", 1, _named_width(F.col("names"))).alias("header")
     )
-    data = with_first.filter((F.col("line_no") != F.col("_first")) & (F.col("text") != ""))
-    joined = data.join(headers, "file_path")
-    return joined.select(
-        "file_path",
-        "line_no",
-        "table_name",
-        "header",
-        F.slice("fields", 1, F.size("header")).alias("values"),
+    data = (
+        lines.join(files, "file_path")
+        .filter(F.col("line_no") != F.col("first_line"))
+        .withColumn("text", decode_line(F.col("line"), F.col("encoding")))
+        .filter(F.col("text") != "")
     )
+    values = F.slice(split_fields(F.col("text"), F.col("delimiter"), width), 1, F.size("header"))
+    return data.select("file_path", "line_no", "table_name", "header", values.alias("values"))
 
 
 def cells_map(header: Column, values: Column) -> Column:
@@ -150,20 +149,26 @@ def csv_scan(lines: DataFrame) -> DataFrame:
 LINES_SCHEMA = "file_path string, line_no bigint, line binary"
 
 
-def _split_file_lines(batches):
+# Lines of one file that are passed on at once.
+_LINES_AT_ONCE = 100_000
+
+
+def line_frames(path: str, content: bytes):
+    """A file's lines as pandas frames of bounded size; a final newline starts no line."""
     import pandas as pd
 
-    for pdf in batches:
-        paths, numbers, lines = [], [], []
-        for rel, content in zip(pdf["file_path"], pdf["content"]):
-            pieces = bytes(content).split(b"\n")
-            if pieces and pieces[-1] == b"":
-                pieces = pieces[:-1]
-            for i, raw in enumerate(pieces, start=1):
-                paths.append(rel)
-                numbers.append(i)
-                lines.append(raw)
-        yield pd.DataFrame({"file_path": paths, "line_no": numbers, "line": lines})
+    lines = content.split(b"\n")
+    if lines[-1] == b"":
+        lines.pop()
+    for at in range(0, len(lines), _LINES_AT_ONCE):
+        some = lines[at : at + _LINES_AT_ONCE]
+        yield pd.DataFrame({"file_path": path, "line_no": range(at + 1, at + 1 + len(some)), "line": some})
+
+
+def _split_file_lines(batches):
+    for files in batches:
+        for path, content in zip(files["file_path"], files["content"], strict=True):
+            yield from line_frames(path, bytes(content))
 
 
 def land_directory(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:

@@ -17,7 +17,7 @@ from retail_audit.functions import clean_text, repair_text_expr
 from retail_audit.functions.fingerprint import FINGERPRINT_SEPARATOR, MISSING_RENDERING, non_null
 from retail_audit.operators.cleaning import business_columns
 from retail_audit.operators.ordering import with_global_position
-from retail_audit.sources.export_files import csv_profile, parsed_rows
+from retail_audit.sources.export_files import file_profiles, parsed_rows
 
 # Export file names (without .csv) and the tables they load into.
 TARGET_TABLES = {"DEVOLUCAO": "devolucao", "AJUSTES ESTOQUE": "ajustes_estoque", "CANCELAMENTO": "cancelamento"}
@@ -58,11 +58,14 @@ def new_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The earliest batch row of each fingerprint that no stored row of its target has.
 
     One aggregate per (target, fingerprint) picks the earliest row, so a
-    fingerprint repeated many times never meets a skewed join.
+    fingerprint repeated many times never meets a skewed join.  The stored
+    fingerprints are first reduced to those of the batch, for which they need
+    no shuffle when the batch is small.
     """
     order = F.struct("file_path", "line_no")
     earliest = batch.groupBy("target", "_hash").agg(F.min_by(F.struct(*batch.columns), order).alias("r"))
-    return earliest.join(stored, ["target", "_hash"], "left_anti").select("r.*")
+    known = stored.join(batch.select("target", "_hash").distinct(), ["target", "_hash"], "left_semi")
+    return earliest.join(known, ["target", "_hash"], "left_anti").select("r.*")
 
 
 def load_plan(spark: SparkSession, lines: DataFrame, stored_for):
@@ -74,7 +77,7 @@ def load_plan(spark: SparkSession, lines: DataFrame, stored_for):
     """
     from retail_audit.session import materialize
 
-    profile = materialize(csv_profile(lines), spark, "ingest-profile")
+    profile = materialize(file_profiles(lines), spark, "ingest-profile")
     batch = materialize(with_batch_fingerprints(parsed_rows(lines, profile)), spark, "ingest-batch")
     present = sorted(r[0] for r in batch.select("target").distinct().collect())
     inserted = materialize(new_rows(batch, stored_for(present)), spark, "ingest-new")

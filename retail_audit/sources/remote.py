@@ -4,16 +4,22 @@ A spreadsheet link '/spreadsheets/d/<id>/...' becomes its CSV export URL
 '/spreadsheets/d/<id>/export?format=csv&gid=<gid>' (gid from the query
 string or fragment, default 0), named after the sheet's title with spaces
 as '_' or else 'planilha_<id>'.  Other URLs are fetched as given and named
-by their last path segment.  Fetching runs on the executors through a
-caller-supplied function, so downloads spread over the cluster.
+by their last path segment.  Fetching runs on the executors, so downloads
+spread over the cluster.
 """
 
 from __future__ import annotations
 
+import hashlib
+import time
+from urllib.error import HTTPError
+from urllib.request import urlopen
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retail_audit.sources.export_files import LINES_SCHEMA, csv_scan
+from retail_audit.session import materialize
+from retail_audit.sources.export_files import LINES_SCHEMA, csv_scan, line_frames
 
 SHEET_ID = r"/spreadsheets/d/([^/?#]+)"
 SHEET_GID = r"[?&#]gid=(\d+)"
@@ -34,46 +40,44 @@ def resolve_manifest(manifest: DataFrame, url_col: str = "url") -> DataFrame:
     )
 
 
-def _fetcher(fetch, title):
-    def run(batches):
-        import hashlib
+def fetch_url(url: str, timeout: float = 30.0, attempts: int = 3) -> bytes:
+    """Download one file; connection faults and server errors are tried again after a pause."""
+    for attempt in range(1, attempts + 1):
+        try:
+            with urlopen(url, timeout=timeout) as response:
+                return response.read()
+        except OSError as fault:  # covers URLError and timeouts
+            refused = isinstance(fault, HTTPError) and fault.code < 500 and fault.code != 429
+            if refused or attempt == attempts:
+                raise
+            time.sleep(2**attempt)
+    raise ValueError("attempts must be at least 1")
 
-        import pandas as pd
 
-        for pdf in batches:
-            paths, numbers, lines = [], [], []
-            for url, export_url, sheet_id, gid, name in pdf[["url", "export_url", "sheet_id", "gid", "name"]].itertuples(
-                index=False
-            ):
+def _fetcher(fetch, title):
+    def run(batches):
+        for files in batches:
+            for url, export_url, sheet_id, gid, name in files.itertuples(index=False):
                 if sheet_id is not None and title is not None:
-                    t = title(sheet_id, gid)
-                    if t:
-                        name = t.replace(" ", "_")
+                    name = (title(sheet_id, gid) or name).replace(" ", "_")
                 file_name = name if name.lower().endswith(".csv") else f"{name}.csv"
-                content = bytes(fetch(export_url))
-                pieces = content.split(b"\n")
-                if pieces and pieces[-1] == b"":
-                    pieces = pieces[:-1]
                 folder = "remote/" + hashlib.sha1(url.encode("utf-8")).hexdigest()[:12]
-                for i, raw in enumerate(pieces, start=1):
-                    paths.append(f"{folder}/{file_name}")
-                    numbers.append(i)
-                    lines.append(raw)
-            yield pd.DataFrame({"file_path": paths, "line_no": numbers, "line": lines})
+                yield from line_frames(f"{folder}/{file_name}", bytes(fetch(export_url)))
 
     return run
 
 
-def land_remote(manifest: DataFrame, fetch, title=None, url_col: str = "url") -> DataFrame:
-    """A landing table of export lines for every URL of `manifest`.
+def land_remote(manifest: DataFrame, fetch=fetch_url, title=None, url_col: str = "url") -> DataFrame:
+    """A stored landing table of the export lines of every URL in `manifest`.
 
     `fetch(url) -> bytes` downloads one file; `title(sheet_id, gid) -> str`
-    (optional) gives a spreadsheet's title.  Both run on executors.
+    (optional) gives a spreadsheet's title.  Both run on executors, once per
+    distinct URL unless a task is repeated.
     """
-    resolved = resolve_manifest(manifest, url_col)
-    return resolved.mapInPandas(_fetcher(fetch, title), LINES_SCHEMA)
+    files = resolve_manifest(manifest, url_col).dropna(subset=["url"]).dropDuplicates(["url"])
+    return materialize(files.mapInPandas(_fetcher(fetch, title), LINES_SCHEMA), manifest.sparkSession, "landed")
 
 
-def remote_csv_scan(manifest: DataFrame, fetch, title=None, url_col: str = "url") -> DataFrame:
+def remote_csv_scan(manifest: DataFrame, fetch=fetch_url, title=None, url_col: str = "url") -> DataFrame:
     """Fetch every listed export and parse it as csv_scan does."""
     return csv_scan(land_remote(manifest, fetch, title, url_col))

@@ -5,8 +5,10 @@ import io
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from retail_audit.sources import remote
 from retail_audit.sources import export_files as X
 from retail_audit.sources import ingest as I
 
@@ -153,3 +155,13 @@ def test_interrupted_writes_do_not_count(spark, tmp_path):
     (half / "part-0.parquet").write_bytes(b"")
     assert fs.has_parquet(spark, f"{tmp_path}/whole") and fs.is_complete(spark, f"{tmp_path}/whole")
     assert not fs.has_parquet(spark, f"{tmp_path}/half") and not fs.is_complete(spark, f"{tmp_path}/half")
+
+
+def test_remote_files_are_fetched_by_default(spark, tmp_path):
+    (tmp_path / "LOJA.csv").write_bytes(b"A;B\n1;2\n\n3;4\n")  # made up for the test
+    url = (tmp_path / "LOJA.csv").as_uri()
+    manifest = spark.createDataFrame([(url,), (url,), (None,)], "url string")
+    rows = remote.remote_csv_scan(manifest).orderBy("line_no").collect()
+    assert [(r.line_no, r.table_name, r.cells) for r in rows] == [(2, "LOJA", {"A": "1", "B": "2"}), (4, "LOJA", {"A": "3", "B": "4"})]
+    with pytest.raises(OSError):
+        remote.fetch_url((tmp_path / "missing.csv").as_uri(), attempts=1)
