@@ -23,9 +23,8 @@ def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def append_messages_job(spark: SparkSession, tables_dir: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Append the whole exported log as one batch to a new message table; return the table."""
     path = new_work_dir(spark, "messages")
-    n = H.append_messages(spark, _log(spark, tables_dir), path, now)
-    table = spark.read.schema(H.MESSAGE_SCHEMA).parquet(path)
-    return table if n >= 0 else table.limit(0)
+    H.append_messages(spark, _log(spark, tables_dir), path, now)
+    return spark.read.schema(H.MESSAGE_SCHEMA).parquet(path)
 
 
 def session_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
