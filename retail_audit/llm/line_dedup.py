@@ -5,10 +5,10 @@ doubling sorts all suffixes of these sequences: a suffix's rank by its first
 2 * h lines follows from the pair of ranks, by h lines, at its start and h
 lines on.  Suffixes that agree in their first n lines form one interval of
 longest common prefixes of the suffix array; two ranks, of prefixes that
-overlap, name it for any n.  A repeated run counts once it holds `min_chars`
-characters, so the suffixes are sorted only as deep as the shortest such run
-at each line.  In each interval the first occurrence stays and the later ones
-are deleted.
+overlap, name it for any n.  A repeated run counts if it holds a word, however
+short, or at least `min_chars` characters, so the suffixes are sorted only as
+deep as the shortest such run at each line.  In each interval the first
+occurrence stays and the later ones are deleted.
 
 Only lines that occur twice or more take part; all others end a run.
 Everything is DataFrame operations; no Python runs on executors.
@@ -23,16 +23,22 @@ from retail_audit.llm.rows import free_name, with_row_key
 from retail_audit.operators.ordering import with_global_position
 from retail_audit.session import materialize
 
-# Shorter repeated runs are kept: brackets, bullets and greetings recur without being copied.
+# Shorter repeated runs without a word are kept: blank lines, brackets, rules and bullets recur without being copied.
 MIN_CHARS = 25
+_WORD = r"[\p{L}\p{N}]"
 _NO_LINE = -1
 
 
-def repeated_lines(docs: DataFrame, key: str) -> DataFrame:
-    """(doc, line_no, line_id, chars, run) of lines with copies; run numbers the stretches of such lines in a document."""
+def repeated_lines(docs: DataFrame, key: str, min_chars: int) -> DataFrame:
+    """(doc, line_no, line_id, chars, run) of lines with copies; run numbers the stretches of such lines in a document.
+
+    A line with a word has at least `min_chars` in chars, so that it is enough for a run.
+    """
     spark = docs.sparkSession
     split = docs.select(F.col(key).alias("doc"), F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
-    lines = split.select("doc", "line_no", F.xxhash64("line").alias("h"), F.hash("line").alias("h2"), F.length("line").alias("chars"))
+    length = F.length("line")
+    chars = F.when(F.col("line").rlike(_WORD), F.greatest(length, F.lit(min_chars))).otherwise(length)
+    lines = split.select("doc", "line_no", F.xxhash64("line").alias("h"), F.hash("line").alias("h2"), chars.alias("chars"))
     lines = materialize(lines, spark, "lines")
     copied = lines.groupBy("h", "h2").count().filter("count > 1").select("h", "h2")
     numbered = with_global_position(copied, [F.col("h"), F.col("h2")], "line_id")
@@ -87,7 +93,7 @@ def sort_suffixes(lines: DataFrame, depth: int) -> list[DataFrame]:
 
 def later_copies(docs: DataFrame, key: str, min_chars: int = MIN_CHARS) -> DataFrame:
     """(doc, spans): per document the stretches (first, last) of lines that copy earlier ones, in order."""
-    lines = repeated_lines(docs, key)
+    lines = repeated_lines(docs, key, min_chars)
     runs = materialize(shortest_runs(lines, min_chars), docs.sparkSession, "line-runs")
     depth = runs.agg(F.max("n")).first()[0] or 0
     copies = None
@@ -121,8 +127,10 @@ def _without(text: Column, spans: Column) -> Column:
 def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, removed: str = "n_removed") -> DataFrame:
     """`docs` with later copies of repeated line runs deleted from text, and their number of lines in `removed`.
 
-    The first occurrence, in table order, of every line stays.  Null texts
-    stay null, and a document all of whose lines are copies gets an empty text.
+    The first occurrence, in table order, of every line stays, and so do
+    repeated runs of fewer than `min_chars` characters without a letter or
+    digit.  Null texts stay null, and a document all of whose lines are copies
+    gets an empty text.
     """
     keyed, key = with_row_key(docs.withColumn("text", F.col("text").cast("string")))
     copies = later_copies(keyed.select(key, "text"), key, min_chars)

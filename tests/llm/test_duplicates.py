@@ -15,7 +15,7 @@ def without_later_runs(texts, min_chars):
         for i in range(len(lines or [])):
             for j in range(i + 1, len(lines) + 1):
                 run = tuple(lines[i:j])
-                if sum(map(len, run)) >= min_chars:
+                if sum(map(len, run)) >= min_chars or any(c.isalnum() for line in run for c in line):
                     if run in seen:
                         dead.update((d, k) for k in range(i, j))
                     seen.add(run)
@@ -24,7 +24,7 @@ def without_later_runs(texts, min_chars):
 
 def test_repeated_runs_of_lines(documents):
     rng = random.Random(5)
-    lines = ["", "a", "bb", "cccc", "d" * 8, "e" * 12, "f" * 30]
+    lines = ["", "a", "{", "bb", "--", "cccc", "d" * 8, "-" * 8, "e" * 12, "=" * 12, "f" * 30, "*" * 30]
     blocks = [[rng.choice(lines) for _ in range(rng.randint(1, 9))] for _ in range(12)]
     texts = ["\n".join(x for b in rng.sample(blocks, rng.randint(1, 3)) for x in b) for _ in range(40)] + [None, ""]
     docs = documents(texts)
@@ -33,6 +33,12 @@ def test_repeated_runs_of_lines(documents):
     assert [r.text for r in found.orderBy("doc_id").collect()] == without_later_runs(texts, line_dedup.MIN_CHARS)
 
 
+def test_short_lines_with_words_are_removed_and_structure_stays(documents):
+    first = "one\n{\nRead more\n}\n\n* * *\ntwo\nÖl"
+    found = line_dedup.remove_repeated_lines(documents([first, "}\n\nnew\n* * *", "Read more\nlast\nÖl\n-"])).orderBy("doc_id").collect()
+    assert [(r.text, r.n_removed) for r in found] == [(first, 0), ("}\n\nnew\n* * *", 0), ("last\n-", 2)]
+
+
 def test_line_stage_drops_only_emptied_documents(documents):
     line = "a line that is long enough to count"
     kept = line_dedup.keep_first_lines(documents([line, line, "", None, f"own\n{line}"])).collect()
