@@ -4,8 +4,8 @@ Only suffixes at content-selected positions are kept: of every ten
 neighbouring word groups the one with the smallest hash starts a suffix, so
 copies of a passage select the same places.  The suffixes are sorted by their
 next words, and each is compared with its neighbour in that order.  Equal
-neighbours are copies; they overlap along a passage, and their outer ends are
-extended word by word to where the texts part.
+neighbours are copies; they overlap along a passage, and each outer end is
+extended word by word as far as the earlier copy that shares most there.
 
 The sort is a range partitioning on the whole order, which splits even a
 passage that a third of all documents hold, and the rows at the ranges' ends
@@ -84,7 +84,7 @@ _COPY = "hash long, doc long, at int, other long, other_at int, edge int, task i
 
 
 def _neighbour_copies(suffixes: DataFrame) -> DataFrame:
-    """(doc, at, other, other_at): suffixes that equal the one before them in the sorted order."""
+    """(hash, doc, at, other, other_at): suffixes that equal the one before them in the sorted order."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, last = TaskContext.get().partitionId(), None
@@ -111,86 +111,93 @@ def _neighbour_copies(suffixes: DataFrame) -> DataFrame:
     order = ["hash", "doc", "at"]
     compared = suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, _COPY)
     compared = materialize(compared, suffixes.sparkSession, "suffix-neighbours")
-    inside = compared.filter("edge = 0").select("doc", "at", "other", "other_at")
+    inside = compared.filter("edge = 0").select("hash", "doc", "at", "other", "other_at")
     # Two rows a range: its first suffix against the last one of the range before.
     ranges = Window.orderBy("task", "edge")
     edges = compared.filter("edge > 0").select(
         "*", *[F.lag(c).over(ranges).alias(f"last_{c}") for c in ("hash", "doc", "at")]
     )
-    across = edges.filter("edge = 1 and hash = last_hash").select("doc", "at", F.col("last_doc").alias("other"), F.col("last_at").alias("other_at"))
+    across = edges.filter("edge = 1 and hash = last_hash").select(
+        "hash", "doc", "at", F.col("last_doc").alias("other"), F.col("last_at").alias("other_at")
+    )
     return inside.union(across)
 
 
-def _stretches(copies: DataFrame, depth: int) -> DataFrame:
-    """(doc, first, last, before, before_at, after, after_at): overlapping copies joined, with the texts at both ends."""
+def _stretch_ends(copies: DataFrame, depth: int) -> DataFrame:
+    """(doc, stretch, at, hash, side): the suffixes at the left (-1) and right (1) end of each stretch of overlapping copies.
+
+    Near a passage's ends a text can keep suffixes that another copy lacks, so
+    all within reach of the outermost one belong to the end.
+    """
     in_doc = Window.partitionBy("doc").orderBy("at")
     gap = F.col("at") > F.lag("at").over(in_doc) + depth
     numbered = copies.withColumn("stretch", F.sum(F.coalesce(gap, F.lit(True)).cast("int")).over(in_doc))
-    end = F.struct("at", "other", "other_at")
-    return (
-        numbered.groupBy("doc", "stretch")
-        .agg(F.min(end).alias("a"), F.max(end).alias("b"))
-        .select(
-            "doc",
-            F.col("a.at").alias("first"),
-            (F.col("b.at") + depth).alias("last"),
-            F.col("a.other").alias("before"),
-            F.col("a.other_at").alias("before_at"),
-            F.col("b.other").alias("after"),
-            (F.col("b.other_at") + depth).alias("after_at"),
-        )
+    whole = Window.partitionBy("doc", "stretch")
+    placed = numbered.withColumn("first", F.min("at").over(whole)).withColumn("last", F.max("at").over(whole))
+    sides = F.array(
+        F.when(F.col("at") < F.col("first") + SELECT_FROM, F.lit(-1)), F.when(F.col("at") > F.col("last") - SELECT_FROM, F.lit(1))
     )
+    return placed.select("doc", "stretch", "at", "hash", F.explode(sides).alias("side")).filter("side is not null")
+
 
+def longer_runs(words: np.ndarray, at: np.ndarray, hashes: np.ndarray, side: np.ndarray) -> list[np.ndarray]:
+    """For each suffix the hashes of its first DEPTH words with 0, 1, 2, ... further words on its side (-1: left, 1: right)."""
+    runs = [_joined(hashes, side.astype(np.uint64))]
+    nearest = np.where(side < 0, at - 1, at + DEPTH)
+    for k in range(SELECT_FROM):
+        runs.append(_joined(runs[-1], words[np.clip(nearest + k * side, 0, len(words) - 1)]))
+    there = np.where(side < 0, at, len(words) - at - DEPTH)
+    return [own[: n + 1] for own, n in zip(np.stack(runs, 1), there, strict=True)]
 
-def _contexts(docs: DataFrame, key: str, places: DataFrame) -> DataFrame:
-    """(doc, at, left, right): hashes of the words beside each place, the nearest first."""
 
-    @F.pandas_udf("array<struct<at:int,left:array<long>,right:array<long>>>")
+def _runs_at_ends(docs: DataFrame, key: str, copies: DataFrame, ends: DataFrame) -> DataFrame:
+    """(doc, at, side, runs): the longer runs of all suffixes that equal one at an end, the first copies among them."""
+
+    @F.pandas_udf("array<struct<at:int,side:int,runs:array<long>>>")
     def beside(texts: pd.Series, wanted: pd.Series) -> pd.Series:
         rows = []
-        for text, ats in zip(texts, wanted, strict=True):
-            words = word_hashes(text).view(np.int64)
-            near = [(int(a), words[max(0, a - SELECT_FROM) : a][::-1].tolist(), words[a : a + SELECT_FROM].tolist()) for a in ats]
-            rows.append([dict(zip(("at", "left", "right"), x, strict=True)) for x in near])
+        for text, places in zip(texts, wanted, strict=True):
+            at, side, hashes = (np.array([p[c] for p in places], np.int64) for c in ("at", "side", "hash"))
+            runs = longer_runs(word_hashes(text), at, hashes.view(np.uint64), side)
+            rows.append([{"at": int(a), "side": int(s), "runs": r.view(np.int64).tolist()} for a, s, r in zip(at, side, runs, strict=True)])
         return pd.Series(rows, dtype=object)
 
-    by_doc = places.distinct().groupBy("doc").agg(F.collect_list("at").alias("ats"))
+    equal = copies.select("hash", "doc", "at").union(copies.select("hash", "other", "other_at"))
+    places = equal.join(ends.select("hash", "side").distinct(), "hash")
+    by_doc = places.groupBy("doc").agg(F.collect_set(F.struct("at", "side", "hash")).alias("places"))
     texts = docs.select(F.col(key).alias("doc"), F.col("text").cast("string").alias("text"))
-    return texts.join(by_doc, "doc").select("doc", F.inline(beside("text", "ats")))
+    return texts.join(by_doc, "doc").select("doc", F.inline(beside("text", "places")))
+
+
+def _longest_stretches(runs: DataFrame, ends: DataFrame) -> DataFrame:
+    """(doc, other, first_word, end): each stretch as far as earlier copies share it, and the first text that does at its left."""
+    place = F.struct("doc", "at")
+    firsts = runs.select("doc", "at", F.explode("runs").alias("run")).groupBy("run").agg(F.min(place).alias("copy"))
+    own = runs.join(ends.select("doc", "stretch", "at", "side"), ["doc", "at", "side"])
+    longer = own.select("doc", "stretch", "at", "side", F.posexplode("runs").alias("more", "run"))
+    earlier = longer.join(firsts, "run").filter(F.col("copy") < place)
+    left = F.when(F.col("side") == -1, F.struct((F.col("at") - F.col("more")).alias("word"), "copy"))
+    right = F.when(F.col("side") == 1, F.col("at") + DEPTH + F.col("more"))
+    found = earlier.groupBy("doc", "stretch").agg(F.min(left).alias("left"), F.max(right).alias("end"))
+    return found.select("doc", F.col("left.copy.doc").alias("other"), F.col("left.word").alias("first_word"), "end")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Passages of at least `min_words` words that stand in the corpus before: doc_id, first_word, n_words, copy_of.
 
-    One row per passage and document; copy_of is the doc_id of the copy before
-    it, which can be the same document.  The corpus' first copy has no row of
+    One row per passage and document; copy_of is the doc_id of the first
+    text that shares most at its beginning, which can be the same document.  The corpus' first copy has no row of
     its own.  Where copies of several texts overlap they make one passage.
     Null, empty and shorter texts repeat nothing.
     """
     spark = docs.sparkSession
     keyed, key = with_row_key(docs.select("doc_id", "text"))
-    found = materialize(_stretches(_neighbour_copies(_suffixes(keyed, key)), DEPTH), spark, "repeated-stretches")
-    ends = [("doc", "first"), ("before", "before_at"), ("doc", "last"), ("after", "after_at")]
-    places = None
-    for doc, at in ends:
-        own = found.select(F.col(doc).alias("doc"), F.col(at).alias("at"))
-        places = own if places is None else places.union(own)
-    contexts = materialize(_contexts(keyed, key, places), spark, "passage-ends")
-    for doc, at in ends:
-        side = "left" if at in ("first", "before_at") else "right"
-        found = found.join(contexts.select(F.col("doc").alias(doc), F.col("at").alias(at), F.col(side).alias(f"{at}_words")), [doc, at])
-
-    def shared(a: str, b: str):
-        differs = F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), F.lit(False))
-        return F.when(differs > 0, differs - 1).otherwise(F.size(a)).cast("int")
-
+    copies = _neighbour_copies(_suffixes(keyed, key))
+    copies = _neighbour_copies(_suffixes(keyed, key))
+    ends = materialize(_stretch_ends(copies, DEPTH), spark, "stretch-ends")
+    runs = materialize(_runs_at_ends(keyed, key, copies, ends), spark, "longer-runs")
     names = keyed.select(F.col(key).alias("doc"), "doc_id")
-    passages = found.select(
-        "doc",
-        F.col("before").alias("other"),
-        (F.col("first") - shared("first_words", "before_at_words")).alias("first_word"),
-        (F.col("last") + shared("last_words", "after_at_words")).alias("end"),
-    ).filter(F.col("end") - F.col("first_word") >= min_words)
+    passages = _longest_stretches(runs, ends).filter(F.col("end") - F.col("first_word") >= min_words)
     return (
         passages.join(names, "doc")
         .join(names.toDF("other", "copy_of"), "other")

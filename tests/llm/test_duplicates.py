@@ -1,5 +1,6 @@
 """Repeated lines, near-duplicates and repeated passages against brute force."""
 
+import itertools
 import random
 
 import numpy as np
@@ -88,3 +89,19 @@ def test_repeated_passages(documents):
     found = passages.repeated_passages(documents([*texts, None, "", "one"])).collect()
     assert [(r.doc_id, r.first_word, r.n_words, r.copy_of) for r in found] == [(1, 60, 80, 0)]
     assert passages.repeated_passages(documents([])).count() == 0
+
+
+def test_passages_with_partial_copies_between_full_ones(documents):
+    fresh = (f"w{i}" for i in itertools.count())
+
+    def own(n):
+        return list(itertools.islice(fresh, n))
+
+    texts, expected = [], []
+    for i in range(40):
+        shared = own(50)
+        for part in (shared, shared[:45] if i % 2 else shared[5:], shared):
+            texts.append(" ".join(own(20) + part + own(20)))
+        expected.append((3 * i + 2, 20, 50, 3 * i))
+    found = passages.repeated_passages(documents(texts)).collect()
+    assert sorted((r.doc_id, r.first_word, r.n_words, r.copy_of) for r in found) == expected
