@@ -3,8 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from retail_audit.llm import decontamination, languages, line_dedup, near_dedup, packing, passages, quality, secrets, token_files
+from pyspark.sql import functions as F
+
+from retail_audit.llm import (
+    decontamination,
+    languages,
+    line_dedup,
+    near_dedup,
+    packing,
+    passages,
+    quality,
+    resampling,
+    secrets,
+    sharding,
+    token_files,
+)
 from retail_audit.llm.encoding import tokenizer_path
 from retail_audit.tables import table_path
 
@@ -58,3 +71,16 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents copy from others."""
     return passages.repeated_passages(_table(spark, tables_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard and place in it of every document, for 40 shards of equal size, with a checksum of its text."""
+    sharded = sharding.shard_documents(_table(spark, tables_dir, "documents"))
+    checksum = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return sharded.select("doc_id", "size", checksum, law, "shard", "slot", grown)
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents drawn by their likeness to the benchmark texts, with the weights of all."""
+    return resampling.resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
