@@ -3,13 +3,14 @@
 Only suffixes at content-selected positions are kept: of every ten
 neighbouring word groups the one with the smallest hash starts a suffix, so
 copies of a passage select the same places.  The suffixes are sorted by their
-next words, and each is compared with its neighbour in that order.  Equal
-neighbours are copies; they overlap along a passage, and each outer end is
-extended word by word as far as the earlier copy that shares most there.
+next words, and neighbours in that order are compared.  Where they are equal,
+the match is extended to both sides: a suffix stands for all passages of the
+wanted length that select it, each of these gets the hash of all its words, and
+the same sort finds those that an earlier text holds in full.
 
 The sort is a range partitioning on the whole order, which splits even a
-passage that a third of all documents hold, and the rows at the ranges' ends
-are compared in a second step.
+passage that a third of all documents hold; groups that lie in several ranges
+are put together from the ranges' first and last rows.
 """
 
 from __future__ import annotations
@@ -17,9 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,8 +29,6 @@ MIN_WORDS = 50
 # One suffix is kept of so many neighbouring positions.
 SELECT_FROM = 10
 _GROUP_WORDS = 4
-# Every passage of MIN_WORDS holds a kept suffix with at least so many of its words.
-DEPTH = MIN_WORDS - SELECT_FROM + 1
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -48,158 +45,129 @@ def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return (mixed ^ mixed >> np.uint64(29)) * _ODD
 
 
-def select_suffixes(words: np.ndarray, depth: int = DEPTH, select_from: int = SELECT_FROM) -> tuple[np.ndarray, np.ndarray]:
-    """(positions, hashes of the next `depth` words) of a text's kept suffixes."""
-    if len(words) < depth:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
-    runs, length = words, 1
-    group = runs
-    while 2 * length <= depth:
-        runs = _joined(runs[:-length], runs[length:])
-        length *= 2
-        if length == _GROUP_WORDS:
-            group = runs
-    if len(group) < select_from:
-        at = np.array([group.argmin()])
-    else:
-        windows = np.lib.stride_tricks.sliding_window_view(group, select_from)
-        at = np.unique(np.arange(len(windows)) + windows.argmin(1))
-    at = at[at + depth <= len(words)]
-    return at, _joined(runs[at], runs[at + depth - length])
-
-
-def _suffixes(docs: DataFrame, key: str) -> DataFrame:
+def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash for every run of `length` words."""
+    runs, known = words, 1
+    while 2 * known <= length:
+        runs = _joined(runs[:-known], runs[known:])
+        known *= 2
+    return runs if known == length else _joined(runs[: known - length], runs[length - known :])
+
+
+def selected_positions(words: np.ndarray, min_words: int = MIN_WORDS) -> np.ndarray:
+    """For every passage of `min_words` words, the position in it at which a suffix is kept."""
+    if len(words) < min_words:
+        return np.empty(0, np.int64)
+    near = np.lib.stride_tricks.sliding_window_view(run_hashes(words, _GROUP_WORDS), SELECT_FROM)[: len(words) - min_words + 1]
+    return np.arange(len(near)) + near.argmin(1)
+
+
+def _rows(hashes: list[np.ndarray], docs: np.ndarray, at: list[np.ndarray]) -> pa.RecordBatch:
+    doc = np.repeat(docs, [len(x) for x in at])
+    return pa.RecordBatch.from_pydict({"hash": np.concatenate(hashes).view(np.int64), "doc": doc, "at": np.concatenate(at).astype(np.int32)})
+
+
+def _suffixes(docs: DataFrame, key: str, min_words: int) -> DataFrame:
+    """(hash, doc, at): the kept suffixes by as many words as any passage that selects them has from there on."""
+    depth = min_words - SELECT_FROM + 1
+
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [select_suffixes(word_hashes(t.as_py())) for t in batch.column(1)]
-            docs_of = np.repeat(batch.column(0).to_numpy(), [len(at) for at, _ in found])
-            if len(docs_of):
-                at, hashes = (np.concatenate(x) for x in zip(*found, strict=True))
-                yield pa.RecordBatch.from_pydict({"hash": hashes.view(np.int64), "doc": docs_of, "at": at.astype(np.int32)})
+            hashes, places = [], []
+            for text in batch.column(1):
+                words = word_hashes(text.as_py())
+                places.append(np.unique(selected_positions(words, min_words)))
+                hashes.append(run_hashes(words, depth)[places[-1]] if len(places[-1]) else words[:0])
+            if hashes:
+                yield _rows(hashes, batch.column(0).to_numpy(), places)
 
     return docs.select(key, F.col("text").cast("string")).mapInArrow(select, "hash long, doc long, at int")
 
 
-_COPY = "hash long, doc long, at int, other long, other_at int, edge int, task int"
+_COPY = "hash long, doc long, at int, first_doc long, first_at int, edge int"
 
 
-def _neighbour_copies(suffixes: DataFrame) -> DataFrame:
-    """(hash, doc, at, other, other_at): suffixes that equal the one before them in the sorted order."""
+def _copies(rows: DataFrame) -> DataFrame:
+    """(doc, at, first_doc, first_at): the rows (hash, doc, at) whose hash stands before them, with its first place."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, last = TaskContext.get().partitionId(), None
-
-        def rows(key, doc, at, other, other_at, edge):
-            n = len(key)
-            columns = (key, doc, at.astype(np.int32), other, other_at.astype(np.int32), np.full(n, edge, np.int32), np.full(n, task, np.int32))
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [c.split()[0] for c in _COPY.split(", ")])
+        def found(columns, first, edge):
+            arrays = (*columns, *first, np.full(len(columns[0]), edge, np.int32))
+            return pa.RecordBatch.from_arrays([pa.array(a) for a in arrays], [c.split()[0] for c in _COPY.split(", ")])
 
+        last = group = None  # the row before, and the first row with its hash
         for batch in batches:
             if not batch.num_rows:
                 continue
-            key, doc, at = (batch.column(i).to_numpy() for i in range(3))
+            rows = [batch.column(i).to_numpy() for i in range(3)]
             if last is None:
-                yield rows(key[:1], doc[:1], at[:1], doc[:1], at[:1], 1)
-            else:
-                key, doc, at = (np.concatenate(x) for x in zip(last, (key, doc, at), strict=True))
-            same = np.flatnonzero(key[1:] == key[:-1])
-            yield rows(key[same + 1], doc[same + 1], at[same + 1], doc[same], at[same], 0)
-            last = key[-1:], doc[-1:], at[-1:]
+                yield found([c[:1] for c in rows], [c[:1] for c in rows[1:]], 1)
+                last = group = [c[:1] for c in rows]
+                rows = [c[1:] for c in rows]
+            rows = [np.concatenate(x) for x in zip(last, rows, strict=True)]
+            same = np.concatenate(([True], rows[0][1:] == rows[0][:-1]))
+            start = np.maximum.accumulate(np.where(same, 0, np.arange(len(same))))
+            firsts = [np.where(start > 0, c[start], g) for c, g in zip(rows, group, strict=True)]
+            same[0] = False
+            yield found([c[same] for c in rows], [c[same] for c in firsts[1:]], 0)
+            last, group = [c[-1:] for c in rows], [c[-1:] for c in firsts]
         if last is not None:
-            yield rows(*last, last[1], last[2], 2)
+            yield found(last, group[1:], 2)
 
     order = ["hash", "doc", "at"]
-    compared = suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, _COPY)
-    compared = materialize(compared, suffixes.sparkSession, "suffix-neighbours")
-    inside = compared.filter("edge = 0").select("hash", "doc", "at", "other", "other_at")
-    # Two rows a range: its first suffix against the last one of the range before.
-    ranges = Window.orderBy("task", "edge")
-    edges = compared.filter("edge > 0").select(
-        "*", *[F.lag(c).over(ranges).alias(f"last_{c}") for c in ("hash", "doc", "at")]
-    )
-    across = edges.filter("edge = 1 and hash = last_hash").select(
-        "hash", "doc", "at", F.col("last_doc").alias("other"), F.col("last_at").alias("other_at")
-    )
-    return inside.union(across)
-
-
-def _stretch_ends(copies: DataFrame, depth: int) -> DataFrame:
-    """(doc, stretch, at, hash, side): the suffixes at the left (-1) and right (1) end of each stretch of overlapping copies.
-
-    Near a passage's ends a text can keep suffixes that another copy lacks, so
-    all within reach of the outermost one belong to the end.
-    """
-    in_doc = Window.partitionBy("doc").orderBy("at")
-    gap = F.col("at") > F.lag("at").over(in_doc) + depth
-    numbered = copies.withColumn("stretch", F.sum(F.coalesce(gap, F.lit(True)).cast("int")).over(in_doc))
-    whole = Window.partitionBy("doc", "stretch")
-    placed = numbered.withColumn("first", F.min("at").over(whole)).withColumn("last", F.max("at").over(whole))
-    sides = F.array(
-        F.when(F.col("at") < F.col("first") + SELECT_FROM, F.lit(-1)), F.when(F.col("at") > F.col("last") - SELECT_FROM, F.lit(1))
-    )
-    return placed.select("doc", "stretch", "at", "hash", F.explode(sides).alias("side")).filter("side is not null")
-
-
-def longer_runs(words: np.ndarray, at: np.ndarray, hashes: np.ndarray, side: np.ndarray) -> list[np.ndarray]:
-    """For each suffix the hashes of its first DEPTH words with 0, 1, 2, ... further words on its side (-1: left, 1: right)."""
-    runs = [_joined(hashes, side.astype(np.uint64))]
-    nearest = np.where(side < 0, at - 1, at + DEPTH)
-    for k in range(SELECT_FROM):
-        runs.append(_joined(runs[-1], words[np.clip(nearest + k * side, 0, len(words) - 1)]))
-    there = np.where(side < 0, at, len(words) - at - DEPTH)
-    return [own[: n + 1] for own, n in zip(np.stack(runs, 1), there, strict=True)]
-
-
-def _runs_at_ends(docs: DataFrame, key: str, copies: DataFrame, ends: DataFrame) -> DataFrame:
-    """(doc, at, side, runs): the longer runs of all suffixes that equal one at an end, the first copies among them."""
-
-    @F.pandas_udf("array<struct<at:int,side:int,runs:array<long>>>")
-    def beside(texts: pd.Series, wanted: pd.Series) -> pd.Series:
-        rows = []
-        for text, places in zip(texts, wanted, strict=True):
-            at, side, hashes = (np.array([p[c] for p in places], np.int64) for c in ("at", "side", "hash"))
-            runs = longer_runs(word_hashes(text), at, hashes.view(np.uint64), side)
-            rows.append([{"at": int(a), "side": int(s), "runs": r.view(np.int64).tolist()} for a, s, r in zip(at, side, runs, strict=True)])
-        return pd.Series(rows, dtype=object)
-
-    equal = copies.select("hash", "doc", "at").union(copies.select("hash", "other", "other_at"))
-    places = equal.join(ends.select("hash", "side").distinct(), "hash")
-    by_doc = places.groupBy("doc").agg(F.collect_set(F.struct("at", "side", "hash")).alias("places"))
+    spark = rows.sparkSession
+    stored = materialize(rows, spark, "suffixes")
+    compared = stored.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, _COPY)
+    compared = materialize(compared, spark, "suffix-neighbours")
+    # At most two rows a range.
+    across = compared.filter("edge > 0").groupBy("hash").agg(F.min(F.struct("first_doc", "first_at")).alias("first"))
+    joined = compared.filter("edge < 2").join(F.broadcast(across), "hash", "left")
+    first = F.coalesce("first", F.struct("first_doc", "first_at"))
+    placed = joined.select("doc", "at", first.alias("first")).filter(F.struct("doc", "at") != F.struct("first.first_doc", "first.first_at"))
+    return placed.select("doc", "at", "first.*")
+
+
+def _passages(docs: DataFrame, key: str, copies: DataFrame, min_words: int) -> DataFrame:
+    """(hash, doc, at): the passages of `min_words` words around every suffix that has copies, the first ones among them."""
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, places = [], []
+            for text, kept in zip(batch.column(1), batch.column(2), strict=True):
+                words = word_hashes(text.as_py())
+                places.append(np.flatnonzero(np.isin(selected_positions(words, min_words), kept.values.to_numpy())))
+                hashes.append(run_hashes(words, min_words)[places[-1]])
+            if hashes:
+                yield _rows(hashes, batch.column(0).to_numpy(), places)
+
+    places = copies.select("doc", "at").union(copies.select("first_doc", "first_at").distinct())
+    by_doc = places.groupBy("doc").agg(F.collect_set("at").alias("places"))
     texts = docs.select(F.col(key).alias("doc"), F.col("text").cast("string").alias("text"))
-    return texts.join(by_doc, "doc").select("doc", F.inline(beside("text", "places")))
-
-
-def _longest_stretches(runs: DataFrame, ends: DataFrame) -> DataFrame:
-    """(doc, other, first_word, end): each stretch as far as earlier copies share it, and the first text that does at its left."""
-    place = F.struct("doc", "at")
-    firsts = runs.select("doc", "at", F.explode("runs").alias("run")).groupBy("run").agg(F.min(place).alias("copy"))
-    own = runs.join(ends.select("doc", "stretch", "at", "side"), ["doc", "at", "side"])
-    longer = own.select("doc", "stretch", "at", "side", F.posexplode("runs").alias("more", "run"))
-    earlier = longer.join(firsts, "run").filter(F.col("copy") < place)
-    left = F.when(F.col("side") == -1, F.struct((F.col("at") - F.col("more")).alias("word"), "copy"))
-    right = F.when(F.col("side") == 1, F.col("at") + DEPTH + F.col("more"))
-    found = earlier.groupBy("doc", "stretch").agg(F.min(left).alias("left"), F.max(right).alias("end"))
-    return found.select("doc", F.col("left.copy.doc").alias("other"), F.col("left.word").alias("first_word"), "end")
+    return texts.join(by_doc, "doc").select("doc", "text", "places").mapInArrow(extend, "hash long, doc long, at int")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Passages of at least `min_words` words that stand in the corpus before: doc_id, first_word, n_words, copy_of.
 
-    One row per passage and document; copy_of is the doc_id of the first
-    text that shares most at its beginning, which can be the same document.  The corpus' first copy has no row of
-    its own.  Where copies of several texts overlap they make one passage.
-    Null, empty and shorter texts repeat nothing.
+    Every word of a passage lies in a run of `min_words` words or more that one
+    earlier place of the table holds; runs that overlap or touch make one
+    passage, wherever they come from.  copy_of is the doc_id of the first text
+    with the passage's first `min_words` words, which can be the same document.
+    The corpus' first copy has no row of its own.  Null, empty and shorter
+    texts repeat nothing.
     """
-    spark = docs.sparkSession
+    if min_words < SELECT_FROM + _GROUP_WORDS:
+        raise ValueError(f"passages need at least {SELECT_FROM + _GROUP_WORDS} words")
     keyed, key = with_row_key(docs.select("doc_id", "text"))
-    copies = _neighbour_copies(_suffixes(keyed, key))
-    copies = _neighbour_copies(_suffixes(keyed, key))
-    ends = materialize(_stretch_ends(copies, DEPTH), spark, "stretch-ends")
-    runs = materialize(_runs_at_ends(keyed, key, copies, ends), spark, "longer-runs")
+    found = _copies(_passages(keyed, key, _copies(_suffixes(keyed, key, min_words)), min_words))
+    in_doc = Window.partitionBy("doc").orderBy("at")
+    apart = F.coalesce(F.col("at") > F.lag("at").over(in_doc) + min_words, F.lit(True))
+    numbered = found.withColumn("passage", F.sum(apart.cast("int")).over(in_doc))
+    passages = numbered.groupBy("doc", "passage").agg(F.min(F.struct("at", "first_doc")).alias("start"), F.max("at").alias("last"))
     names = keyed.select(F.col(key).alias("doc"), "doc_id")
-    passages = _longest_stretches(runs, ends).filter(F.col("end") - F.col("first_word") >= min_words)
+    placed = passages.select("doc", F.col("start.first_doc").alias("first"), F.col("start.at").alias("first_word"), "last")
     return (
-        passages.join(names, "doc")
-        .join(names.toDF("other", "copy_of"), "other")
-        .select("doc_id", "first_word", (F.col("end") - F.col("first_word")).alias("n_words"), "copy_of")
+        placed.join(names, "doc")
+        .join(names.toDF("first", "copy_of"), "first")
+        .select("doc_id", "first_word", (F.col("last") + min_words - F.col("first_word")).alias("n_words"), "copy_of")
     )

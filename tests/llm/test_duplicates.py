@@ -105,3 +105,52 @@ def test_passages_with_partial_copies_between_full_ones(documents):
         expected.append((3 * i + 2, 20, 50, 3 * i))
     found = passages.repeated_passages(documents(texts)).collect()
     assert sorted((r.doc_id, r.first_word, r.n_words, r.copy_of) for r in found) == expected
+
+
+def plain_passages(texts, min_words):
+    """(doc, first word, words) of all stretches of words that lie in runs which stand before."""
+    seen, found = set(), []
+    for d, text in enumerate(texts):
+        words = (text or "").split()
+        covered = set()
+        for i in range(len(words) - min_words + 1):
+            run = tuple(words[i : i + min_words])
+            if run in seen:
+                covered.update(range(i, i + min_words))
+            seen.add(run)
+        starts = sorted(k for k in covered if k - 1 not in covered)
+        found += [(d, a, next(n for n in itertools.count(1) if a + n not in covered)) for a in starts]
+    return found
+
+
+@pytest.mark.parametrize("min_words", [50, 20])
+def test_passages_of_overlapping_partial_copies(documents, min_words):
+    rng = random.Random(8)
+    pool = [[f"w{rng.randrange(4000)}" for _ in range(300)] for _ in range(6)]
+    texts = [None, "", "la " * 200, " ".join(pool[0][:45] + ["x"] * 3)]
+    # 80 words of which one text holds the first 45 and another the last 45.
+    texts += [" ".join(pool[1][:45]), " ".join(pool[1][35:80]), " ".join(pool[1][:80])]
+    for _ in range(150):
+        parts = []
+        for _ in range(rng.randint(1, 4)):
+            own, a = rng.choice(pool), rng.randrange(260)
+            parts += own[a : a + rng.randint(5, 90)] + [f"own{rng.random()}" for _ in range(rng.choice([0, 0, 3, 30]))]
+        texts.append(" ".join(parts))
+    texts += texts[:20]
+    found = passages.repeated_passages(documents(texts), min_words).collect()
+    assert sorted((r.doc_id, r.first_word, r.n_words) for r in found) == plain_passages(texts, min_words)
+
+
+def test_copies_are_found_alike_however_the_table_is_dealt_out(spark, documents, tmp_path):
+    """More cores deal the same files out in other partitions, also between two steps of one query."""
+    line = "this sentence stands in every one of the documents"
+    docs = documents([f"own line {i}\n{line}" for i in range(60)])
+    docs.repartition(12).write.parquet(str(tmp_path / "many"))
+    docs = spark.read.parquet(str(tmp_path / "many"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        cleaned = line_dedup.remove_repeated_lines(docs)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+        assert sum(line in r.text for r in cleaned.collect()) == 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
