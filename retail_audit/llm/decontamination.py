@@ -13,6 +13,7 @@ text.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from functools import reduce
 from itertools import repeat
 
@@ -126,14 +127,15 @@ class ItemIndex:
         return list(best.values())
 
 
-def item_indexes(benchmark: DataFrame, index_chars: int = INDEX_CHARS) -> list[ItemIndex]:
-    """Indexes over all items with a text, each of a bounded share of them."""
+def item_indexes(benchmark: DataFrame, index_chars: int = INDEX_CHARS) -> Iterator[ItemIndex]:
+    """Indexes over all items with a text, each of a bounded share of them and built when it is asked for."""
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
     items = items.filter(F.col("text").rlike(r"\w")).distinct()
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-chars // index_chars)
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, blocks)))
-    return [ItemIndex([tuple(r) for r in items.filter(block == b).collect()]) for b in range(blocks)]
+    for b in range(blocks):
+        yield ItemIndex([tuple(r) for r in items.filter(block == b).collect()])
 
 
 def leaked_items(text: Column, index: ItemIndex) -> Column:
@@ -147,12 +149,16 @@ def leaked_items(text: Column, index: ItemIndex) -> Column:
     return find(text.cast("string"))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, index_chars: int = INDEX_CHARS) -> DataFrame:
     """One row per document and benchmark item in it: doc_id, item_id, score, question_overlap, answer_overlap.
 
     Null and empty texts hold nothing; items without a word are in no text.
     """
-    found = [docs.select("doc_id", F.inline(leaked_items(F.col("text"), index))) for index in item_indexes(benchmark)]
+    found: list[DataFrame] = []
+    for index in item_indexes(benchmark, index_chars):
+        if found:  # written, so that the driver can let its index go
+            found[-1] = materialize(found[-1], docs.sparkSession, "leaks")
+        found.append(docs.select("doc_id", F.inline(leaked_items(F.col("text"), index))))
     empty = docs.limit(0).select("doc_id", *[F.lit(0).cast(t).alias(c) for c, t in _LEAK_COLUMNS])
     return reduce(DataFrame.union, found, empty) if len(found) != 1 else found[0]
 

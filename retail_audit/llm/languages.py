@@ -79,17 +79,18 @@ def _pieces(text: str) -> Iterator[str]:
 def learn_languages(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """A trigram model from (text, lang) rows.
 
-    Each language gives about `sample_per_language` rows, chosen by a hash of
-    the text; smaller languages give all of theirs.  Rows without a text or a
-    label are no examples.
+    Each language gives about `sample_per_language` different texts, chosen by
+    a hash of the text; smaller languages give all of theirs, and copies count
+    once.  Rows without a text or a label are no examples.
     """
     rows = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).dropna()
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    different = F.approx_count_distinct(F.xxhash64("text")).alias("n")
+    sizes = {r["lang"]: max(1, r["n"]) for r in rows.groupBy("lang").agg(different).collect()}
     if not sizes:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32))
     languages = sorted(sizes)
     share = F.element_at(F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, sample_per_language / sizes[k]))]), F.col("lang"))
-    sample = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+    sample = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)).distinct()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals = {k: np.zeros(BUCKETS, np.int64) for k in languages}

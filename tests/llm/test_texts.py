@@ -70,6 +70,13 @@ def test_languages(documents):
     assert {r.lang_pred for r in languages.identify_languages(documents(["no labels"])).collect()} == {"und"}
 
 
+def test_copies_of_one_text_do_not_outweigh_a_language(spark):
+    rows = [("aba " * 30, "xx")] * 3000 + [(f"koti tiko {'ko' * (i % 40)} ti{'ba' * (i // 40)}", "xx") for i in range(400)]
+    frame = spark.createDataFrame([*rows, ("schnur " * 9, "yy")], "text string, lang string")
+    whole, once = (languages.learn_languages(f) for f in (frame, frame.distinct()))
+    assert whole.languages == ["xx", "yy"] and (whole.log_likelihood == once.log_likelihood).all()
+
+
 def test_benchmark_leaks(spark, documents):
     rng = random.Random(6)
     words = [f"term{i}" for i in range(3000)]
@@ -85,6 +92,9 @@ def test_benchmark_leaks(spark, documents):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 1), (1, 2), (2, 3)]
     assert sorted(r.doc_id for r in decontamination.drop_leaking_documents(docs, benchmark).collect()) == [3, 4, 5]
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
+    # Several small indexes find what one does.
+    small = decontamination.find_leaks(docs, benchmark, index_chars=400).collect()
+    assert sorted((r.doc_id, r.item_id) for r in small) == [(0, 1), (1, 2), (2, 3)]
 
 
 def test_preference_pairs(spark):
