@@ -8,12 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retail_audit import fs
 from retail_audit import tables as T
+from retail_audit.operators import changes as CG
 from retail_audit.operators import cleaning as C
 from retail_audit.operators import detectors as D
+from retail_audit.operators import evidence as EV
 from retail_audit.operators import explore as E
+from retail_audit.operators import forecast as FC
 from retail_audit.operators import movements as M
+from retail_audit.operators import networks as N
 from retail_audit.operators import profiles as P
 from retail_audit.operators import report as R
+from retail_audit.operators import spikes as SP
 from retail_audit.session import materialize, new_work_dir
 from retail_audit.settings import DEFAULT_SETTINGS, AuditSettings
 
@@ -299,3 +304,32 @@ def approx_product_reach_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def store_daily_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.store_daily_rates(load_movements(spark, tables_dir))
+
+
+# Following findings up
+
+
+def findings_details_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every finding with the movements or counters it rests on."""
+    return EV.findings_details(load_movements(spark, tables_dir), _findings(spark, tables_dir))
+
+
+def audit_changes_job(spark: SparkSession, tables_dir: str, earlier: dt.datetime = dt.datetime(2025, 6, 1)) -> DataFrame:
+    """How the audit's findings differ from those of an audit at the time `earlier`."""
+    before = CG.movements_before(load_movements(spark, tables_dir), earlier)
+    return CG.audit_changes(R.fraud_findings(materialize(before, spark, "earlier-movements")), _findings(spark, tables_dir))
+
+
+def movement_spikes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a store's movements of one kind jump above its previous thirty days."""
+    return SP.movement_spikes(load_movements(spark, tables_dir))
+
+
+def customer_networks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeat customers who moved the same products at the same stores and days, by network."""
+    return N.customer_networks(load_movements(spark, tables_dir))
+
+
+def repeat_customer_forecast_job(spark: SparkSession, tables_dir: str, cutoff: dt.date = dt.date(2025, 4, 1)) -> DataFrame:
+    """How likely each customer is to become a repeat case in the quarter from `cutoff` on."""
+    return FC.repeat_customer_forecast(load_movements(spark, tables_dir), cutoff)

@@ -1,15 +1,19 @@
 """The queries that have oracle SQL, with the job that computes each."""
 
+from retail_audit.operators import changes as CG
 from retail_audit.operators import cleaning as C
 from retail_audit.operators import conversations as H
 from retail_audit.operators import detectors as D
+from retail_audit.operators import evidence as EV
 from retail_audit.operators import explore as E
 from retail_audit.operators import movements as M
+from retail_audit.operators import networks as N
 from retail_audit.operators import profiles as P
 from retail_audit.operators import quality as Qa
 from retail_audit.operators import questions as Q
 from retail_audit.operators import report as R
 from retail_audit.operators import retrieval as V
+from retail_audit.operators import spikes as SP
 from retail_audit.plans import audit_jobs as A
 from retail_audit.plans import audit_run as AR
 from retail_audit.plans import chat_jobs as CH
@@ -70,4 +74,8 @@ ORACLE_CASES = {
     "repeat_products": (A.repeat_products_job, D.REPEAT_PRODUCTS_SQL),
     "csv_profile": (IM.csv_profile_job, X.CSV_PROFILE_SQL),
     "store_daily_rates": (A.store_daily_rates_job, P.STORE_DAILY_RATES_SQL),
+    "findings_details": (A.findings_details_job, EV.FINDINGS_DETAILS_SQL),
+    "audit_changes": (A.audit_changes_job, CG.AUDIT_CHANGES_SQL),
+    "movement_spikes": (A.movement_spikes_job, SP.MOVEMENT_SPIKES_SQL),
+    "customer_networks": (A.customer_networks_job, N.CUSTOMER_NETWORKS_SQL),
 }
