@@ -32,3 +32,24 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
         .withColumn(name, F.col("_offset") + F.col("_local") + 1)
         .drop("_place", "_range", "_local", "_offset")
     )
+
+
+def with_position_in_group(df: DataFrame, keys: list[str], order: list[Column], name: str = "position") -> DataFrame:
+    """Number the rows of each group 1..n in `order`, however large a group is.
+
+    `keys` must not be NULL and `order` must break every tie.  A window would
+    bring a group into one task; here a large group spans several ranges, and
+    each of its parts starts where the part before it ended.
+    """
+    wanted = [F.col(k).asc() for k in keys] + order
+    ordered = df.repartitionByRange(*wanted).sortWithinPartitions(*wanted)
+    stored = materialize(ordered.withColumn("_place", F.monotonically_increasing_id()), df.sparkSession, "grouped")
+    place = stored.withColumn("_range", F.shiftright("_place", _LOCAL_BITS))
+    parts = place.groupBy("_range", *keys).agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select("_range", *keys, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    return (
+        place.join(starts, ["_range", *keys])
+        .withColumn(name, F.col("_place") - F.col("_first") + F.col("_before") + 1)
+        .select(*df.columns, name)
+    )

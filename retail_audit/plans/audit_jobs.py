@@ -16,7 +16,9 @@ from retail_audit.operators import explore as E
 from retail_audit.operators import forecast as FC
 from retail_audit.operators import movements as M
 from retail_audit.operators import networks as N
+from retail_audit.operators import priorities as PR
 from retail_audit.operators import profiles as P
+from retail_audit.operators import refunds as RF
 from retail_audit.operators import report as R
 from retail_audit.operators import spikes as SP
 from retail_audit.session import materialize, new_work_dir
@@ -225,7 +227,7 @@ def fraud_findings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 _WRITTEN_FINDINGS: dict[tuple, str] = {}
 
 
-def _findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def shared_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The findings of the movements of `tables_dir`, written once and shared by the report jobs."""
     movements = persisted_movements(spark, tables_dir)
     key = tuple(movements.inputFiles())
@@ -238,23 +240,23 @@ def _findings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def findings_by_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.findings_by_type(_findings(spark, tables_dir))
+    return R.findings_by_type(shared_findings(spark, tables_dir))
 
 
 def findings_by_risk_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.findings_by_risk(_findings(spark, tables_dir))
+    return R.findings_by_risk(shared_findings(spark, tables_dir))
 
 
 def executive_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.executive_summary(_findings(spark, tables_dir))
+    return R.executive_summary(shared_findings(spark, tables_dir))
 
 
 def recommendations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.recommendations(_findings(spark, tables_dir))
+    return R.recommendations(shared_findings(spark, tables_dir))
 
 
 def findings_preview_job(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
-    return R.findings_preview(_findings(spark, tables_dir), n)
+    return R.findings_preview(shared_findings(spark, tables_dir), n)
 
 
 # Repeated content and quality
@@ -311,13 +313,13 @@ def store_daily_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def findings_details_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every finding with the movements or counters it rests on."""
-    return EV.findings_details(load_movements(spark, tables_dir), _findings(spark, tables_dir))
+    return EV.findings_details(load_movements(spark, tables_dir), shared_findings(spark, tables_dir))
 
 
 def audit_changes_job(spark: SparkSession, tables_dir: str, earlier: dt.datetime = dt.datetime(2025, 6, 1)) -> DataFrame:
     """How the audit's findings differ from those of an audit at the time `earlier`."""
     before = CG.movements_before(load_movements(spark, tables_dir), earlier)
-    return CG.audit_changes(R.fraud_findings(materialize(before, spark, "earlier-movements")), _findings(spark, tables_dir))
+    return CG.audit_changes(R.fraud_findings(materialize(before, spark, "earlier-movements")), shared_findings(spark, tables_dir))
 
 
 def movement_spikes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -333,3 +335,31 @@ def customer_networks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeat_customer_forecast_job(spark: SparkSession, tables_dir: str, cutoff: dt.date = dt.date(2025, 4, 1)) -> DataFrame:
     """How likely each customer is to become a repeat case in the quarter from `cutoff` on."""
     return FC.repeat_customer_forecast(load_movements(spark, tables_dir), cutoff)
+
+
+def risk_ranking_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores, customers and products in the order in which to investigate them."""
+    return PR.risk_ranking(load_movements(spark, tables_dir), shared_findings(spark, tables_dir))
+
+
+# Money
+
+
+def movement_amount_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Money totals per store and kind, read from the raw tables, which tell missing amounts from zero."""
+    return RF.movement_amount_summary(M.unify_movements(*T.read_movement_tables(spark, tables_dir), with_quality=True))
+
+
+def value_differences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns credited far above or below the sale value."""
+    return RF.value_differences(T.read_table(spark, tables_dir, T.RETURNS))
+
+
+def double_refunds_job(spark: SparkSession, tables_dir: str, settings: AuditSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Products that a customer both returned for money and had cancelled."""
+    returns, _, cancellations = T.read_movement_tables(spark, tables_dir)
+    paid_back = returns.withColumn("DIFERENCA_VALOR", returns["VALORDEVPRODUTO"])
+    return RF.double_refunds(
+        M.movement_rows(paid_back, "return", settings.default_year),
+        M.movement_rows(cancellations, "cancellation", settings.default_year),
+    )

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from retail_audit import tables as T
 from retail_audit.operators import conversations as H
 from retail_audit.operators import questions as Q
+from retail_audit.operators import report_answers as RA
+from retail_audit.plans import audit_jobs as A
 from retail_audit.plans.audit_jobs import load_movements
 from retail_audit.session import materialize, new_work_dir
 
@@ -65,3 +67,10 @@ def answer_questions_job(spark: SparkSession, tables_dir: str, default_year: int
     """Answer every logged question; the extracted fields are written once and read by each branch."""
     fields = materialize(Q.extract_question_fields(_log(spark, tables_dir), default_year), spark, "question-fields")
     return Q.answer_questions(fields, load_movements(spark, tables_dir))
+
+
+def answer_report_questions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer every logged question that asks for the tables, the SKU reconciliation or the fraud report."""
+    findings = A.shared_findings(spark, tables_dir)
+    lines = RA.report_lines(A.table_row_counts_job(spark, tables_dir), A.sku_reconciliation_report_job(spark, tables_dir), findings)
+    return RA.answer_report_questions(_log(spark, tables_dir), lines)

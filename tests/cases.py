@@ -8,10 +8,13 @@ from retail_audit.operators import evidence as EV
 from retail_audit.operators import explore as E
 from retail_audit.operators import movements as M
 from retail_audit.operators import networks as N
+from retail_audit.operators import priorities as PR
 from retail_audit.operators import profiles as P
 from retail_audit.operators import quality as Qa
 from retail_audit.operators import questions as Q
+from retail_audit.operators import refunds as RF
 from retail_audit.operators import report as R
+from retail_audit.operators import report_answers as RA
 from retail_audit.operators import retrieval as V
 from retail_audit.operators import spikes as SP
 from retail_audit.plans import audit_jobs as A
@@ -78,4 +81,9 @@ ORACLE_CASES = {
     "audit_changes": (A.audit_changes_job, CG.AUDIT_CHANGES_SQL),
     "movement_spikes": (A.movement_spikes_job, SP.MOVEMENT_SPIKES_SQL),
     "customer_networks": (A.customer_networks_job, N.CUSTOMER_NETWORKS_SQL),
+    "risk_ranking": (A.risk_ranking_job, PR.RISK_RANKING_SQL),
+    "movement_amount_summary": (A.movement_amount_summary_job, RF.MOVEMENT_AMOUNT_SUMMARY_SQL),
+    "value_differences": (A.value_differences_job, RF.VALUE_DIFFERENCES_SQL),
+    "double_refunds": (A.double_refunds_job, RF.DOUBLE_REFUNDS_SQL),
+    "answer_report_questions": (CH.answer_report_questions_job, RA.ANSWER_REPORT_QUESTIONS_SQL),
 }
