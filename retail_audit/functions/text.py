@@ -48,12 +48,13 @@ TEXT_REPAIRS = (
     ("NÃ£o", "Não"),
 )
 
-_EDGE_SPACE = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# The characters of WHITESPACE_CLASS, for trimming without a regular expression.
+WHITESPACE = "\t\n\x0b\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 
 
 def strip_space(c: Column) -> Column:
     """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def clean_text(c: Column) -> Column:
@@ -76,7 +77,7 @@ def _sql_literal(text: str) -> str:
 
 
 _TOKENS_SQL = ", ".join(_sql_literal(t) for t in MISSING_TOKENS)
-_EDGE_SPACE_SQL = _sql_literal(_EDGE_SPACE)
+_WHITESPACE_SQL = _sql_literal(WHITESPACE)
 
 
 def with_clean_text(df, columns: list[str], keep: list[str], repair: bool = False):
@@ -90,5 +91,5 @@ def with_clean_text(df, columns: list[str], keep: list[str], repair: bool = Fals
     cur = cur.select(
         *keep, *[F.expr(f"CASE WHEN `{c}` IN ({_TOKENS_SQL}) THEN NULL ELSE `{c}` END").alias(c) for c in columns]
     )
-    cur = cur.select(*keep, *[F.expr(f"regexp_replace(`{c}`, {_EDGE_SPACE_SQL}, '')").alias(c) for c in columns])
+    cur = cur.select(*keep, *[F.expr(f"btrim(`{c}`, {_WHITESPACE_SQL})").alias(c) for c in columns])
     return cur.select(*keep, *[F.expr(f"nullif(`{c}`, '')").alias(c) for c in columns])

@@ -21,13 +21,13 @@ from retail_audit.operators import profiles as P
 from retail_audit.operators import refunds as RF
 from retail_audit.operators import report as R
 from retail_audit.operators import spikes as SP
-from retail_audit.session import materialize, new_work_dir
+from retail_audit.session import materialize, new_work_dir, spread
 from retail_audit.settings import DEFAULT_SETTINGS, AuditSettings
 
 
 def movements_plan(spark: SparkSession, tables_dir: str, settings: AuditSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The lazy movements table over the three raw tables of `tables_dir`."""
-    return M.unify_movements(*T.read_movement_tables(spark, tables_dir), default_year=settings.default_year)
+    return M.unify_movements(*map(spread, T.read_movement_tables(spark, tables_dir)), default_year=settings.default_year)
 
 
 _WRITTEN_MOVEMENTS: dict[tuple, str] = {}

@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution re-plans joins by
@@ -39,7 +42,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running audit jobs")
         root = tempfile.mkdtemp(prefix="retail-audit-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -59,3 +61,32 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     path = new_work_dir(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the rows of a table stored in few files to all cores, before costly expressions.
+
+    A scan cannot split a row group, so such a table would keep one or two
+    tasks busy while the others wait.  A table with enough scan tasks for half
+    the cores stays as it is and is not shuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if 2 * df.rdd.getNumPartitions() <= cores else df
+
+
+# Independent Spark jobs submitted at once.
+JOBS_AT_ONCE = 8
+
+
+def run_together(calls: list[Callable]) -> list:
+    """Run independent Spark jobs side by side; returns their results in order.
+
+    Small writes leave most of a cluster idle when they follow one another.
+    All calls end before the first error, if any, is raised.
+    """
+    if not calls:
+        return []
+    session = SparkSession.active()
+    with ThreadPoolExecutor(min(JOBS_AT_ONCE, len(calls))) as pool:
+        waiting = [pool.submit(inheritable_thread_target(session)(call)) for call in calls]
+    return [w.result() for w in waiting]

@@ -9,6 +9,8 @@ batch finds every row already present and inserts nothing.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from retail_audit import fs
 from retail_audit.functions import clean_text, repair_text_expr
 from retail_audit.functions.fingerprint import FINGERPRINT_SEPARATOR, MISSING_RENDERING, non_null
 from retail_audit.operators.cleaning import business_columns
-from retail_audit.operators.ordering import with_global_position
+from retail_audit.operators.ordering import with_position_in_group
+from retail_audit.session import materialize, run_together, spread
 from retail_audit.sources.export_files import file_profiles, parsed_rows
 
 # Export file names (without .csv) and the tables they load into.
@@ -35,10 +38,10 @@ def _clean(v: F.Column) -> F.Column:
 
 
 def with_batch_fingerprints(rows: DataFrame) -> DataFrame:
-    """Add `target` and `_hash` (over the row's own header columns, in header order)."""
-    parts = F.transform(F.col("values"), lambda v: F.coalesce(_clean(v), F.lit(MISSING_RENDERING)))
-    return rows.withColumn("target", target_of(F.col("table_name"))).withColumn(
-        "_hash", non_null(F.sha2(F.array_join(parts, FINGERPRINT_SEPARATOR, MISSING_RENDERING), 256))
+    """Clean `values`; add `target` and `_hash` (over the row's own header columns, in header order)."""
+    cleaned = rows.withColumn("values", F.transform(F.col("values"), _clean))
+    return cleaned.withColumn("target", target_of(F.col("table_name"))).withColumn(
+        "_hash", non_null(F.sha2(F.array_join(F.col("values"), FINGERPRINT_SEPARATOR, MISSING_RENDERING), 256))
     )
 
 
@@ -75,11 +78,9 @@ def load_plan(spark: SparkSession, lines: DataFrame, stored_for):
     targets.  Each result is written once to the work folder: the parse of
     the landed lines runs a single time however many reports read it.
     """
-    from retail_audit.session import materialize
-
     profile = materialize(file_profiles(lines), spark, "ingest-profile")
-    batch = materialize(with_batch_fingerprints(parsed_rows(lines, profile)), spark, "ingest-batch")
-    present = sorted(r[0] for r in batch.select("target").distinct().collect())
+    batch = materialize(with_batch_fingerprints(parsed_rows(spread(lines), profile)), spark, "ingest-batch")
+    present = sorted(r[0] for r in profile.select(target_of(F.col("table_name"))).distinct().collect())
     inserted = materialize(new_rows(batch, stored_for(present)), spark, "ingest-new")
     return profile, batch, inserted
 
@@ -96,7 +97,7 @@ def fingerprint_index(spark: SparkSession, base: DataFrame, target: str, out_dir
     snapshot = hashlib.sha1(repr(fs.signature(spark, files) if files else ()).encode()).hexdigest()[:16]
     path = f"{out_dir}/_fingerprints/{target}-{snapshot}"
     if not fs.is_complete(spark, path):
-        stored_fingerprints(base, target).write.mode("overwrite").parquet(path)
+        stored_fingerprints(spread(base), target).write.mode("overwrite").parquet(path)
     return spark.read.schema("target string, _hash string").parquet(path)
 
 
@@ -110,42 +111,30 @@ def write_inserted(
 ) -> list[str]:
     """Append the inserted rows to `out_dir`/<target> with fresh increasing row_id and `_hash`.
 
-    All inserted rows are numbered in one pass, ordered by target, file and
-    line; each target's ids continue after its largest stored row_id.
-    Values are stored cleaned (repaired, trimmed, missing as NULL) under the
-    target's columns; a new target takes the sorted header names of its
-    files.  Returns the targets written.
+    Rows are numbered per target in order of file and line; each target's ids
+    continue after its largest stored row_id.  Values are stored cleaned
+    (repaired, trimmed, missing as NULL) under the target's columns; a new
+    target takes the sorted header names of its files.  The targets are
+    written side by side.  Returns the targets written.
     """
-    from retail_audit.session import materialize
-
-    present = sorted(r[0] for r in inserted.select("target").distinct().collect())
-    if not present:
+    names: dict[str, list[str]] = {}
+    for target, name in inserted.select("target", F.explode_outer("header")).distinct().collect():
+        names.setdefault(target, []).append(name)
+    if not names:
         return []
-    maxima = None
-    for target in present:
-        if target in targets:
-            m = targets[target].select(F.lit(target).alias("target"), F.max("row_id").cast("bigint").alias("_max"))
-            maxima = m if maxima is None else maxima.unionByName(m)
-    numbered = with_global_position(inserted, [F.col("target"), F.col("file_path"), F.col("line_no")], name="_pos")
-    firsts = numbered.groupBy("target").agg(F.min("_pos").alias("_first"))
-    if maxima is not None:
-        firsts = firsts.join(maxima, "target", "left")
-    else:
-        firsts = firsts.withColumn("_max", F.lit(None).cast("bigint"))
-    ids = numbered.join(F.broadcast(firsts), "target").withColumn(
-        "row_id", (F.coalesce("_max", F.lit(0)) + F.col("_pos") - F.col("_first") + 1).cast("bigint")
-    )
-    ids = materialize(ids.drop("_pos", "_first", "_max"), spark, "ingest-ids")
-    for target in present:
-        rows = ids.filter(F.col("target") == target)
+    numbered = with_position_in_group(inserted, ["target"], [F.col("file_path"), F.col("line_no")], name="_pos")
+
+    def append(target: str) -> None:
+        largest, columns = F.lit(0), sorted(n for n in names[target] if n is not None)
         if target in targets:
+            largest = F.coalesce(targets[target].select(F.max("row_id").cast("bigint")).scalar(), F.lit(0))
             columns = business_columns(targets[target])
-        else:
-            headers = rows.select(F.explode("header").alias("h")).distinct().collect()
-            columns = sorted(h[0] for h in headers if h[0] is not None)
-        out = rows.select("row_id", *[_clean(_cell(c)).alias(c) for c in columns], "_hash")
+        rows = numbered.filter(F.col("target") == target)
+        out = rows.select((largest + F.col("_pos")).alias("row_id"), *[_cell(c).alias(c) for c in columns], "_hash")
         out.write.mode("append").parquet(f"{out_dir}/{target}")
-    return present
+
+    run_together([partial(append, target) for target in names])
+    return sorted(names)
 
 
 def read_target(spark: SparkSession, base: DataFrame | None, appended_path: str) -> DataFrame | None:
@@ -182,10 +171,10 @@ def ingest_append(
                 targets[entry] = t
 
     def stored_for(present: list[str]) -> DataFrame:
-        parts = []
+        parts = run_together(
+            [partial(fingerprint_index, spark, base_tables[t], t, out_dir) for t in present if t in base_tables]
+        )
         for target in present:
-            if target in base_tables:
-                parts.append(fingerprint_index(spark, base_tables[target], target, out_dir))
             appended = f"{out_dir}/{target}"
             if fs.has_parquet(spark, appended):
                 parts.append(spark.read.parquet(appended).select(F.lit(target).alias("target"), "_hash"))
@@ -197,8 +186,6 @@ def ingest_append(
         return out
 
     profile, batch, inserted = load_plan(spark, lines, stored_for)
-    from retail_audit.session import materialize
-
     per_file_read = batch.groupBy("file_path").agg(F.count(F.lit(1)).alias("rows_read"))
     per_file_new = inserted.groupBy("file_path").agg(F.count(F.lit(1)).alias("rows_inserted"))
     per_file = materialize(
