@@ -37,16 +37,17 @@ def time_bucket(ts: F.Column, hours: int) -> F.Column:
 
 
 def return_volume_outliers(movements: DataFrame, settings: AuditSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """SKU and store pairs whose return count exceeds a multiple of the mean per pair.
+    """SKU and store pairs whose return count exceeds a multiple of the mean per pair."""
+    returns = movements.filter(F.col("kind") == "return")
+    return volume_outliers(returns.groupBy("sku", "store").agg(F.count(F.lit(1)).alias("n_returns")), settings)
+
+
+def volume_outliers(counts: DataFrame, settings: AuditSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """return_volume_outliers over its return counts, one row per SKU and store.
 
     Totals come from one scalar subquery over the grouped counts; the tests
     are exact integer comparisons (n * pairs > 3 * total).
     """
-    counts = (
-        movements.filter(F.col("kind") == "return")
-        .groupBy("sku", "store")
-        .agg(F.count(F.lit(1)).alias("n_returns"))
-    )
     totals = counts.select(F.struct(F.sum("n_returns").alias("total"), F.count(F.lit(1)).alias("pairs"))).scalar()
     total, pairs = totals.getField("total"), totals.getField("pairs")
     weighted = F.col("n_returns").cast("decimal(38,0)") * pairs.cast("decimal(38,0)")
