@@ -63,11 +63,12 @@ def new_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
     One aggregate per (target, fingerprint) picks the earliest row, so a
     fingerprint repeated many times never meets a skewed join.  The stored
     fingerprints are first reduced to those of the batch, for which they need
-    no shuffle when the batch is small.
+    no shuffle when the batch is small.  That join is an inner one: Spark would
+    run a semi-join once for every table that `stored` is a union of.
     """
     order = F.struct("file_path", "line_no")
     earliest = batch.groupBy("target", "_hash").agg(F.min_by(F.struct(*batch.columns), order).alias("r"))
-    known = stored.join(batch.select("target", "_hash").distinct(), ["target", "_hash"], "left_semi")
+    known = stored.join(batch.select("target", "_hash").distinct(), ["target", "_hash"])
     return earliest.join(known, ["target", "_hash"], "left_anti").select("r.*")
 
 
@@ -76,13 +77,19 @@ def load_plan(spark: SparkSession, lines: DataFrame, stored_for):
 
     `stored_for(targets)` gives the stored (target, _hash) pairs of the named
     targets.  Each result is written once to the work folder: the parse of
-    the landed lines runs a single time however many reports read it.
+    the landed lines runs a single time however many reports read it.  Lines
+    are parsed while the stored rows are fingerprinted.
     """
     profile = materialize(file_profiles(lines), spark, "ingest-profile")
-    batch = materialize(with_batch_fingerprints(parsed_rows(spread(lines), profile)), spark, "ingest-batch")
-    present = sorted(r[0] for r in profile.select(target_of(F.col("table_name"))).distinct().collect())
-    inserted = materialize(new_rows(batch, stored_for(present)), spark, "ingest-new")
-    return profile, batch, inserted
+
+    def parse() -> DataFrame:
+        return materialize(with_batch_fingerprints(parsed_rows(spread(lines), profile)), spark, "ingest-batch")
+
+    def stored() -> DataFrame:
+        return stored_for(sorted(r[0] for r in profile.select(target_of(F.col("table_name"))).distinct().collect()))
+
+    batch, known = run_together([parse, stored])
+    return profile, batch, materialize(new_rows(batch, known), spark, "ingest-new")
 
 
 def fingerprint_index(spark: SparkSession, base: DataFrame, target: str, out_dir: str) -> DataFrame:
@@ -106,29 +113,31 @@ def _cell(name: str) -> F.Column:
     return F.when(pos > 0, F.element_at(F.col("values"), pos))
 
 
+def numbered_rows(inserted: DataFrame) -> tuple[DataFrame, dict[str, list[str]]]:
+    """The inserted rows numbered per target (`_pos`) in order of file and line, and the header names of each target."""
+    names: dict[str, list[str]] = {}
+    for target, name in inserted.select("target", F.explode_outer("header")).distinct().collect():
+        names.setdefault(target, []).append(name)
+    return with_position_in_group(inserted, ["target"], [F.col("file_path"), F.col("line_no")], name="_pos"), names
+
+
 def write_inserted(
-    spark: SparkSession, inserted: DataFrame, targets: dict[str, DataFrame], out_dir: str
+    spark: SparkSession, numbered: DataFrame, names: dict[str, list[str]], base_tables: dict[str, DataFrame], out_dir: str
 ) -> list[str]:
-    """Append the inserted rows to `out_dir`/<target> with fresh increasing row_id and `_hash`.
+    """Append `numbered_rows` to `out_dir`/<target> with fresh increasing row_id and `_hash`.
 
-    Rows are numbered per target in order of file and line; each target's ids
-    continue after its largest stored row_id.  Values are stored cleaned
-    (repaired, trimmed, missing as NULL) under the target's columns; a new
-    target takes the sorted header names of its files.  The targets are
-    written side by side.  Returns the targets written.
+    Each target's ids continue after its largest stored row_id.  Values are
+    stored cleaned (repaired, trimmed, missing as NULL) under the target's
+    columns; a new target takes the sorted header names of its files.  The
+    targets are written side by side.  Returns the targets written.
     """
-    names: dict[str, list[str]] = {}
-    for target, name in inserted.select("target", F.explode_outer("header")).distinct().collect():
-        names.setdefault(target, []).append(name)
-    if not names:
-        return []
-    numbered = with_position_in_group(inserted, ["target"], [F.col("file_path"), F.col("line_no")], name="_pos")
 
     def append(target: str) -> None:
         largest, columns = F.lit(0), sorted(n for n in names[target] if n is not None)
-        if target in targets:
-            largest = F.coalesce(targets[target].select(F.max("row_id").cast("bigint")).scalar(), F.lit(0))
-            columns = business_columns(targets[target])
+        stored = read_target(spark, base_tables.get(target), f"{out_dir}/{target}")
+        if stored is not None:
+            largest = F.coalesce(stored.select(F.max("row_id").cast("bigint")).scalar(), F.lit(0))
+            columns = business_columns(stored)
         rows = numbered.filter(F.col("target") == target)
         out = rows.select((largest + F.col("_pos")).alias("row_id"), *[_cell(c).alias(c) for c in columns], "_hash")
         out.write.mode("append").parquet(f"{out_dir}/{target}")
@@ -159,16 +168,6 @@ def ingest_append(
     are appended under `out_dir`/<target>.  The counts are computed before
     the append and materialized with it, so they describe this run.
     """
-    targets = {}
-    for name, base in base_tables.items():
-        t = read_target(spark, base, f"{out_dir}/{name}")
-        if t is not None:
-            targets[name] = t
-    for entry in fs.list_dirs(spark, out_dir):
-        if entry not in targets and not entry.startswith("_"):
-            t = read_target(spark, None, f"{out_dir}/{entry}")
-            if t is not None:
-                targets[entry] = t
 
     def stored_for(present: list[str]) -> DataFrame:
         parts = run_together(
@@ -177,7 +176,7 @@ def ingest_append(
         for target in present:
             appended = f"{out_dir}/{target}"
             if fs.has_parquet(spark, appended):
-                parts.append(spark.read.parquet(appended).select(F.lit(target).alias("target"), "_hash"))
+                parts.append(spark.read.schema("_hash string").parquet(appended).select(F.lit(target).alias("target"), "_hash"))
         if not parts:
             return spark.createDataFrame([], "target string, _hash string")
         out = parts[0]
@@ -186,27 +185,32 @@ def ingest_append(
         return out
 
     profile, batch, inserted = load_plan(spark, lines, stored_for)
-    per_file_read = batch.groupBy("file_path").agg(F.count(F.lit(1)).alias("rows_read"))
-    per_file_new = inserted.groupBy("file_path").agg(F.count(F.lit(1)).alias("rows_inserted"))
-    per_file = materialize(
-        profile.join(per_file_read, "file_path", "left")
-        .join(per_file_new, "file_path", "left")
-        .select(
-            "file_path",
-            "table_name",
-            "delimiter",
-            "encoding",
-            F.coalesce("rows_read", F.lit(0)).cast("bigint").alias("rows_read"),
-            F.coalesce("rows_inserted", F.lit(0)).cast("bigint").alias("rows_inserted"),
-        ),
-        spark,
-        "ingest-files",
-    )
-    per_table = per_file.groupBy("table_name").agg(
-        F.sum("rows_read").cast("bigint").alias("rows_read"),
-        F.sum("rows_inserted").cast("bigint").alias("rows_inserted"),
-    )
-    if before_write is not None:
-        before_write(per_table)
-    write_inserted(spark, inserted, targets, out_dir)
-    return per_table, per_file
+
+    def count_rows() -> tuple[DataFrame, DataFrame]:
+        per_file_read = batch.groupBy("file_path").agg(F.count(F.lit(1)).alias("rows_read"))
+        per_file_new = inserted.groupBy("file_path").agg(F.count(F.lit(1)).alias("rows_inserted"))
+        per_file = materialize(
+            profile.join(per_file_read, "file_path", "left")
+            .join(per_file_new, "file_path", "left")
+            .select(
+                "file_path",
+                "table_name",
+                "delimiter",
+                "encoding",
+                F.coalesce("rows_read", F.lit(0)).cast("bigint").alias("rows_read"),
+                F.coalesce("rows_inserted", F.lit(0)).cast("bigint").alias("rows_inserted"),
+            ),
+            spark,
+            "ingest-files",
+        )
+        per_table = per_file.groupBy("table_name").agg(
+            F.sum("rows_read").cast("bigint").alias("rows_read"),
+            F.sum("rows_inserted").cast("bigint").alias("rows_inserted"),
+        )
+        if before_write is not None:
+            before_write(per_table)
+        return per_table, per_file
+
+    counts, (numbered, names) = run_together([count_rows, partial(numbered_rows, inserted)])
+    write_inserted(spark, numbered, names, base_tables, out_dir)
+    return counts

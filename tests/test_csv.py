@@ -126,6 +126,18 @@ def test_repeated_rows_in_one_batch_load_once(spark):
     assert {r.file_path: r.rows_inserted for r in per_file.collect()} == {"x/CANCELAMENTO.csv": 2, "y/CANCELAMENTO.csv": 0}
 
 
+def test_rows_of_all_stored_tables_are_looked_up_in_one_join(spark):
+    batch = spark.range(4).selectExpr("substr('ab', int(id DIV 3) + 1, 1) AS target", "string(id) AS _hash", "'f' AS file_path", "id AS line_no")
+    stored = None
+    for table in ("a", "b", "c", "d"):
+        part = spark.range(2, 9).selectExpr(f"'{table}' AS target", "string(id) AS _hash")
+        stored = part if stored is None else stored.unionByName(part)
+    new = I.new_rows(batch, stored)
+    assert sorted(r.line_no for r in new.collect()) == [0, 1]
+    # One join reduces the stored fingerprints, the other leaves out known rows.
+    assert new._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 2
+
+
 def test_land_directory_round_trip(spark):
     root = tempfile.mkdtemp(prefix="landing-")
     for path, content in FILES:
