@@ -211,3 +211,13 @@ def test_busy_product_without_times_of_day_is_cut_into_blocks(spark, block_bits)
 
     parts = table.select(*D._order_parts(F.col("event_ts"), F.col("kind_rank"), F.col("row_id"), 2)).filter("part < 3")
     assert parts.groupBy(*parts.columns).count().filter("count > 4").isEmpty()
+
+
+def test_rows_of_quiet_products_are_exchanged_once(spark):
+    # Made-up movements: every product and store has a row or two a day apart.
+    rows = [("return", i, f"P{i % 500}", "S1", "u" * 20, T0 + dt.timedelta(days=i // 500), "x") for i in range(1000)]
+    found = D.rapid_movements(movements(spark, rows))
+    assert found.count() == 500
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # First and last rows of parts are taken only of products that are joined as busy ones.
+    assert plan.count("max(struct(") == 1 and "Join Inner" in plan.split("max(struct(")[1]
