@@ -5,9 +5,11 @@ cell of a busy product can hold a large share of all customers, so its pairs are
 never listed.  Networks come from tying each member to the cell's first one.
 The number of direct links is counted over sets of cells: the union of a
 customer's cells is the sum of the cells' sizes less the customers that
-two of them share, and so on.  That takes all subsets of the customer's cells, so the few
-customers with many cells are left out of these counts, and their links, which
-are as many as their result says, are counted one by one.
+two of them share, and so on.  That takes all subsets of the customer's cells, so
+customers with many cells are left out of these counts.  For them the cells'
+sizes are added up, and whoever shares several cells with them, which is rare, is
+found by pairs of cells and counted once.  Only the links of the very few with
+more cells still, which are as many as their result says, are listed one by one.
 """
 
 from __future__ import annotations
@@ -21,8 +23,10 @@ from retail_audit.operators.movements import MOVEMENTS_SQL
 from retail_audit.session import materialize
 from retail_audit.settings import DEFAULT_SETTINGS, AuditSettings
 
-# Customers with more cells have their links counted one by one.
+# Customers with more cells have their links counted by pairs of cells.
 MAX_SUBSET_CELLS = 5
+# Customers with more cells have their links counted one by one.
+MAX_PAIRED_CELLS = 64
 # Members of one cell that a task compares with the cell's customers of many cells.
 BLOCK_MEMBERS = 4096
 
@@ -55,6 +59,35 @@ def _links_by_subsets(few: DataFrame) -> DataFrame:
     return own.join(reached, "cells").select("user_id", "n")
 
 
+def _links_by_cell_pairs(members: DataFrame) -> DataFrame:
+    """(user_id, n): links between customers of many cells and others, counted on both sides; of two such customers too.
+
+    Customers with the same cells are taken together.
+    """
+    spark = members.sparkSession
+    own = members.groupBy("user_id", "many").agg(F.array_sort(F.collect_list("cell")).alias("cells"))
+    own = materialize(own, spark, "customer-cells")
+    sets = own.groupBy("cells", "many").agg(F.min("user_id").alias("id"), F.count("*").alias("alike"))
+    sets = materialize(sets, spark, "cell-sets")
+    held = sets.select("id", "many", "alike", "cells", F.posexplode("cells").alias("place", "cell"))
+    sizes = held.groupBy("cell").agg(F.sum("alike").alias("all"), F.sum(F.when(F.col("many"), F.col("alike")).otherwise(0)).alias("of_many"))
+    met = held.join(sizes, "cell").select("id", F.when(F.col("many"), F.col("all") - 1).otherwise(F.col("of_many")).alias("n"))
+
+    # Whoever shares m cells was met m times and is taken off m - 1 times.
+    same = sets.filter("many").select("id", (-(F.col("alike") - 1) * (F.size("cells") - 1)).alias("n"))
+    later = F.slice("cells", F.col("place") + 2, F.size("cells"))
+    pairs = held.select("id", "many", "alike", F.col("cell").alias("cell_1"), F.explode(later).alias("cell_2"))
+    others = pairs.filter("many").select(F.col("id").alias("other"), F.col("alike").alias("other_alike"), "cell_1", "cell_2")
+    shared = pairs.join(others, ["cell_1", "cell_2"]).filter("id != other").groupBy("id", "many", "alike", "other", "other_alike")
+    # m shared cells make m * (m - 1) / 2 pairs.
+    again = shared.agg(F.round((F.sqrt(8 * F.count("*") + 1) - 1) / 2).cast("long").alias("again"))
+    again = materialize(again, spark, "met-again")
+    of_many = again.select(F.col("other").alias("id"), (-F.col("again") * F.col("alike")).alias("n"))
+    of_others = again.filter("not many").select("id", (-F.col("again") * F.col("other_alike")).alias("n"))
+    reached = met.union(same).union(of_many).union(of_others).groupBy("id").agg(F.sum("n").alias("n"))
+    return own.join(sets.join(reached, "id").select("cells", "n"), "cells").select("user_id", "n")
+
+
 def _links_one_by_one(members: DataFrame, block_members: int) -> DataFrame:
     """(user_id, n): links between customers of many cells and others, counted on both sides; of two such customers too."""
     blocks = F.ceil(F.col("size") / block_members)
@@ -71,6 +104,7 @@ def customer_networks(
     settings: AuditSettings = DEFAULT_SETTINGS,
     max_subset_cells: int = MAX_SUBSET_CELLS,
     block_members: int = BLOCK_MEMBERS,
+    max_paired_cells: int = MAX_PAIRED_CELLS,
 ) -> DataFrame:
     """Repeat customers linked to others: user_id, network_id, n_links, network_size.
 
@@ -80,9 +114,12 @@ def customer_networks(
     """
     spark = movements.sparkSession
     visits = materialize(shared_cells(movements, settings), spark, "shared-visits")
-    n_cells = visits.groupBy("user_id").agg((F.count("*") > max_subset_cells).alias("many"))
+    n_cells = visits.groupBy("user_id").agg(F.count("*").alias("n_cells"))
     members = materialize(visits.join(n_cells, "user_id"), spark, "cell-members")
-    links = _links_by_subsets(members.filter("not many")).union(_links_one_by_one(members, block_members))
+    n = F.col("n_cells")
+    links = _links_by_subsets(members.filter(n <= max_subset_cells))
+    links = links.union(_links_by_cell_pairs(members.filter(n <= max_paired_cells).withColumn("many", n > max_subset_cells)))
+    links = links.union(_links_one_by_one(members.withColumn("many", n > max_paired_cells), block_members))
     links = links.groupBy("user_id").agg(F.sum("n").alias("n_links"))
 
     ties = visits.filter("user_id != first").select(F.col("user_id").alias("a"), F.col("first").alias("b")).distinct()

@@ -53,6 +53,28 @@ def test_networks_equal_all_pairs(spark, max_subset_cells, block_members):
     assert {r.user_id: tuple(r)[1:] for r in found.collect()} == plain_networks(rows)
 
 
+@pytest.mark.parametrize("max_subset_cells, max_paired_cells", [(1, 4), (0, 64)])
+def test_networks_by_cell_pairs_equal_all_pairs(spark, max_subset_cells, max_paired_cells):
+    rng = random.Random(2)
+    rows = [("return", rng.choice("abc"), "x", f"u{int(rng.expovariate(0.05))}", DAY + dt.timedelta(days=rng.randrange(9))) for _ in range(400)]
+    # Families that are always seen together.
+    rows += [("return", "b", "x", f"f{i % 7}{i % 2}", DAY + dt.timedelta(days=i % 2 + k)) for i in range(14) for k in range(4)]
+    found = networks.customer_networks(movements(spark, rows), max_subset_cells=max_subset_cells, max_paired_cells=max_paired_cells)
+    assert {r.user_id: tuple(r)[1:] for r in found.collect()} == plain_networks(rows)
+
+
+def test_links_in_busy_places_are_not_listed(spark, monkeypatch):
+    # Ten customers meet 300 others, different ones on each of eight days.
+    rows = [("return", "a", "x", f"many{i}", DAY + dt.timedelta(days=d)) for i in range(10) for d in range(8)]
+    rows += [("return", "a", "x", f"u{d}-{i}", DAY + dt.timedelta(days=d)) for d in range(8) for i in range(300) for _ in range(3)]
+    written = []
+    write = networks.materialize
+    monkeypatch.setattr(networks, "materialize", lambda *args: written.append(write(*args)) or written[-1])
+    found = {r.user_id: r.n_links for r in networks.customer_networks(movements(spark, rows)).collect()}
+    assert found["many0"] == 8 * 300 + 9 and found["u0-0"] == 299 + 10
+    assert max(df.count() for df in written) <= 8 * 310
+
+
 def test_networks_of_no_links(spark):
     assert networks.customer_networks(movements(spark, [("return", "a", "x", "u", DAY)] * 4)).count() == 0
     assert networks.customer_networks(movements(spark, [])).count() == 0
