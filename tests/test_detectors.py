@@ -221,3 +221,34 @@ def test_rows_of_quiet_products_are_exchanged_once(spark):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     # First and last rows of parts are taken only of products that are joined as busy ones.
     assert plan.count("max(struct(") == 1 and "Join Inner" in plan.split("max(struct(")[1]
+
+
+def rows_shuffled(df) -> int:
+    """Rows that the executed plan of `df` wrote to shuffles."""
+    total, waiting = 0, [df._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            waiting.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            waiting.append(node.plan())
+        else:
+            written = node.metrics().get("shuffleRecordsWritten")
+            total += written.get().value() if written.isDefined() else 0
+            waiting += [node.children().apply(i) for i in range(node.children().size())]
+    return total
+
+
+def test_adjustments_are_copied_only_to_parts_of_busy_days(spark):
+    # Made-up returns of one product and day whose row ids lie far apart, as in a long table.
+    rows = [("return", i << 16, "A", "S1", "u", T0, "x") for i in range(400)]
+    rows += [("adjustment", i, "A", "S1", "u", T0, "x") for i in range(50)]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = D.adjustment_return_overlap(movements(spark, rows), AuditSettings(adjustment_choice="all"))
+        assert len(pairs.collect()) == 400 * 50
+        assert rows_shuffled(pairs) < 1000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
